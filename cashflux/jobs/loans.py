@@ -17,11 +17,12 @@ from cashflux.jobs.common import (
     warehouse_dir,
     write_daily_flows,
 )
+from cashflux.plans import prepayment as pp
 from cashflux.plans import segments as seg
 from cashflux.plans.delinquency import delinquency_detail, delinquency_flows
 from cashflux.plans.params import ModelParameters
 from cashflux.schemas import modelled_flow_values, to_layout
-from cashflux.sources.extract import clean_installments, parse_failures
+from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures
 from cashflux.sources.tables import read_table
 
 # Output labels: product codes per delinquency model and segment.
@@ -37,6 +38,7 @@ def clean_installments_job(spark: SparkSession, data_dir: str, warehouse: str |
     wh = warehouse_dir(spark, warehouse, "installments")
     raw = read_table(spark, data_dir, "installments")
     typed = materialize(clean_installments(raw), os.path.join(wh, "installments"), ["as_of"])
+    typed = typed.select(*CLEAN_INSTALLMENT_COLUMNS)
     parse_failures(raw).write.mode("overwrite").parquet(os.path.join(wh, "installment_parse_failures"))
     return typed
 
@@ -120,3 +122,113 @@ def delinquency_backfill(spark: SparkSession, data_dir: str, warehouse: str | No
     layout = _delinquency_layout(detail, "CLP", code, code).withColumn("model", F.lit("mora_consumo"))
     replace_slices(layout, os.path.join(wh, "flow_history"), os.path.join(wh, "flow_history_backup"))
     return delinquency_flows(detail)
+
+
+# ---- prepayment ----------------------------------------------------------
+
+
+CONSUMER_CAP = 90
+MORTGAGE_CAP = 366
+CARD_CAP = 90
+
+
+def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None):
+    as_of = as_date(as_of)
+    dates = single_date(spark, as_of)
+    loans = seg.classify_loans(installments_at(spark, data_dir, [as_of]), seg.rules(spark, model))
+    params = ModelParameters(param_docs(spark, data_dir), model, dates)
+    schedule = pp.contractual_schedule(loans, snap_day, cap)
+    rates = pp.smm_curve(params, column_of_segment)
+    return pp.apply_prepayment(schedule, rates, pp.scenarios(params))
+
+
+def _prepayment_layout(flows: DataFrame, currency: str, family: str) -> DataFrame:
+    product = F.concat(F.lit(f"MT_R13_{family}_"), F.col("scenario"))
+    subproduct = F.concat(F.lit("MT_R13_"), F.col("segment"), F.lit("_"), F.col("scenario"))
+    values = modelled_flow_values(
+        F.col("flow_date"), as_of=F.col("as_of"), side="ACT", currency=currency, settlement_currency=currency,
+        product=product, subproduct=subproduct, principal=F.col("principal"), interest=F.col("interest"))
+    return to_layout(flows, values)
+
+
+def _run_prepayment(spark, data_dir, model, as_of, warehouse, snap_day, cap, currency, family,
+                    column_of_segment=None):
+    wh = warehouse_dir(spark, warehouse, model)
+    applied = _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment)
+    flows = materialize(pp.prepayment_flows(applied), os.path.join(wh, f"{model}_flows"))
+    write_daily_flows(_prepayment_layout(flows, currency, family), wh, model)
+    return flows
+
+
+def prepayment_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
+                        warehouse: str | None = None) -> DataFrame:
+    """Consumer prepayment under the DOWN, BASE and UP scenarios; 90 periods, day 5, CLP."""
+    return _run_prepayment(spark, data_dir, "prepago_consumo", as_of, warehouse, 5, CONSUMER_CAP, "CLP", "CONSUMO")
+
+
+def prepayment_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
+                        warehouse: str | None = None) -> DataFrame:
+    """Mortgage prepayment: five segments on the one HIPOTECARIO curve; 366 periods, day 10, CLF."""
+    shared = {s: "HIPOTECARIO" for s in seg.MORTGAGE_SEGMENTS}
+    return _run_prepayment(spark, data_dir, "prepago_hipotecario", as_of, warehouse, 10, MORTGAGE_CAP, "CLF",
+                           "HIPOTECARIO", shared)
+
+
+def prepayment_matrix(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """Audit matrix of consumer prepayment: prepaid principal of period i at rate period j."""
+    applied = _prepayment_applied(spark, data_dir, "prepago_consumo", as_of, 5, CONSUMER_CAP)
+    return pp.prepayment_matrix(applied).drop("as_of")
+
+
+def _card_applied(spark, data_dir, as_of, model="prepago_tarjetas"):
+    as_of = as_date(as_of)
+    dates = single_date(spark, as_of)
+    balances = read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(as_of))
+    cards = pp.card_rows(balances)
+    schedule = pp.card_schedule(cards)
+    params = ModelParameters(param_docs(spark, data_dir), model, dates)
+    rates = pp.flat_card_rates(params, schedule)
+    applied = pp.apply_prepayment(schedule, rates, pp.scenarios(params),
+                                  keys=("as_of", "segment", "billing_day"), rate_keys=("as_of", "segment"))
+    return cards, applied
+
+
+def prepayment_card(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None,
+                    check: bool = True) -> DataFrame:
+    """Card prepayment by segment and billing day on actual due dates; company 3, CLP.
+
+    After writing the flows the principal check runs on the stored result and
+    its row is written beside the flows.
+    """
+    wh = warehouse_dir(spark, warehouse, "prepago_tarjetas")
+    cards, applied = _card_applied(spark, data_dir, as_of)
+    flows = materialize(pp.card_flows(applied), os.path.join(wh, "prepago_tarjetas_flows"))
+    product = F.concat(F.lit("MT_R13_TC_CMR_"), F.col("scenario"))
+    subproduct = F.concat(F.lit("MT_R13_TC_CMR_"), F.col("segment"), F.lit("_"), F.col("scenario"))
+    values = modelled_flow_values(
+        F.col("flow_date"), as_of=F.col("as_of"), company=3, side="ACT", currency="CLP",
+        settlement_currency="CLP", product=product, subproduct=subproduct,
+        principal=F.col("principal"), interest=F.col("interest"), strategy="CMR_BKG")
+    write_daily_flows(to_layout(flows, values), wh, "prepago_tarjetas")
+    if check:
+        principal_check(cards, flows, as_date(as_of)).write.mode("overwrite").parquet(
+            os.path.join(wh, "prepago_tarjetas_check"))
+    return flows
+
+
+def principal_check(cards: DataFrame, flows: DataFrame, as_of, scenarios_count: int = 3) -> DataFrame:
+    """Input principal against the scenario-average output principal; passes within 1."""
+    tagged = cards.select(F.coalesce("principal", F.lit(0.0)).alias("inp"), F.lit(None).cast("double").alias("out"))
+    tagged = tagged.unionByName(flows.select(F.lit(None).cast("double").alias("inp"), F.col("principal").alias("out")))
+    both = tagged.agg(F.sum("inp").alias("input_principal"),
+                      (F.coalesce(F.sum("out"), F.lit(0.0)) / scenarios_count).alias("output_principal"))
+    diff = F.col("output_principal") - F.coalesce("input_principal", F.lit(0.0))
+    return both.select(
+        F.lit(as_of).alias("as_of"), F.coalesce("input_principal", F.lit(0.0)).alias("input_principal"),
+        "output_principal", diff.alias("difference"), (F.abs(diff) < 1).alias("passed"))
+
+
+def card_principal_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """Control that the card model returns its input principal (average over scenarios)."""
+    cards, applied = _card_applied(spark, data_dir, as_of)
+    return principal_check(cards, pp.card_flows(applied), as_date(as_of))

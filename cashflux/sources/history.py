@@ -119,8 +119,8 @@ def replace_slices(new_rows: DataFrame, history_path: str, backup_path: str) ->
     try:
         backup = os.path.join(backup_path, f"backup-{uuid.uuid4().hex[:10]}")
         old.write.mode("overwrite").partitionBy(*HISTORY_KEYS).parquet(backup)
-        written = spark.read.parquet(backup).count() if exists(spark, backup) else 0
         expected = old.count()
+        written = spark.read.parquet(backup).count() if expected else 0
         if written != expected:
             raise BackupError(f"backup holds {written} rows, expected {expected}")
     except BackupError:
