@@ -27,7 +27,11 @@ class ModelParameters:
             F.broadcast(versions), F.col("version_date") <= F.col("as_of"))
         self.date_docs = chosen.groupBy("as_of").agg(
             F.max_by("doc_id", F.struct("version_date", "doc_id")).alias("doc_id"))
-        self.cells = parameter_cells(own.join(self.date_docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        # The chosen documents are parsed once and kept: every sheet below reads
+        # the same small cell table, whose size is bounded by the workbook.
+        self.date_docs = self.date_docs.cache()
+        self.cells = parameter_cells(
+            own.join(self.date_docs.select("doc_id").distinct(), "doc_id", "left_semi")).cache()
 
     def sheet(self, sheet: str, columns: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
         """Rows of a sheet for every process date: ``as_of``, ``row_no`` and the named columns."""
