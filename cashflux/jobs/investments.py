@@ -68,8 +68,9 @@ def _books(spark, data_dir, as_of, params=None):
 
 
 def recent_positions(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
-    """Positions of the last ten days, without public held-to-maturity rows."""
-    return inv.recent_positions(_positions(spark, data_dir), as_date(as_of))
+    """Positions of the last ten days, without public held-to-maturity rows (key columns shown)."""
+    return inv.recent_positions(_positions(spark, data_dir), as_date(as_of)).select(
+        "position_id", "as_of", "product", "accounting_class")
 
 
 def available_book(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
