@@ -14,8 +14,8 @@ NO_DATE_TOKENS = ["", "0", "19000101"]
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing spaces and tabs (Spark's trim keeps tabs)."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing spaces and tabs (plain ``trim`` keeps tabs)."""
+    return F.btrim(c, F.lit(" \t"))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cashflux.schemas import FLOW_COLUMNS
 from cashflux.session import run_dir
-from cashflux.sources.extract import clean_installments
-from cashflux.sources.tables import read_table
+from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments
+from cashflux.sources.tables import read_table, table_path
 
 PROCESS_DATE = dt.date(2026, 5, 4)
 PREVIOUS_DATE = dt.date(2026, 4, 30)
@@ -38,12 +38,31 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+_LANDED: dict[tuple, str] = {}
+
+
 def installments_at(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
-    """Cleaned installments, optionally only those of the given process dates (pushed to the scan)."""
-    raw = read_table(spark, data_dir, "installments")
-    if dates is not None:
-        raw = raw.where(F.col("as_of").isin([as_date(d) for d in dates]))
-    return clean_installments(raw)
+    """Typed installments of the given process dates (all dates when None).
+
+    The text extract is parsed once per session and date set and landed as
+    Parquet partitioned by as_of under the checkpoint root; every model then
+    reads typed columns with its filters pushed into the scan, instead of
+    re-parsing text.  The landing is keyed by the source file's size and
+    modification time, so a changed extract is landed again.
+    """
+    source = table_path(data_dir, "installments")
+    wanted = None if dates is None else tuple(sorted({as_date(d) for d in dates}))
+    stat = os.stat(source) if os.path.exists(source) else None
+    key = (os.path.abspath(source), wanted, stat.st_size if stat else None, stat.st_mtime if stat else None)
+    path = _LANDED.get(key)
+    if path is None:
+        raw = read_table(spark, data_dir, "installments")
+        if wanted is not None:
+            raw = raw.where(F.col("as_of").isin(list(wanted)))
+        path = os.path.join(run_dir(spark, "landed-installments"), "installments")
+        clean_installments(raw).write.mode("overwrite").partitionBy("as_of").parquet(path)
+        _LANDED[key] = path
+    return spark.read.parquet(path).select(*CLEAN_INSTALLMENT_COLUMNS)
 
 
 def param_docs(spark: SparkSession, data_dir: str) -> DataFrame:
