@@ -69,6 +69,12 @@ def plan_merge(batch: DataFrame, store: DataFrame | None) -> tuple[DataFrame, Da
            .withColumn("_prev_rows", F.lag("rows").over(w))
            .withColumn("_start", F.col("_prev_fp").isNull() | (F.col("_prev_fp") != F.col("fingerprint"))))
     starts = seq.where(F.col("_start"))
+    # A date whose last change brings it back to the fingerprint it already has
+    # in the store is left alone, so applying the same batches again is a no-op.
+    w_date = Window.partitionBy("price_date")
+    net = (starts.withColumn("_stored_fp", F.max(F.when(F.col("_src") == 0, F.col("fingerprint"))).over(w_date))
+           .withColumn("_final_fp", F.max_by("fingerprint", F.struct("_src", "file_name")).over(w_date)))
+    starts = net.where(F.col("_stored_fp").isNull() | (F.col("_stored_fp") != F.col("_final_fp")))
     audit = starts.where(F.col("_src") == 1).select(
         "price_date", "file_name",
         F.when(F.col("_prev_fp").isNull(), F.lit("inserted")).otherwise(F.lit("replaced")).alias("action"),
@@ -98,11 +104,12 @@ def merge_prices(batch: DataFrame, store_path: str, audit_path: str) -> DataFram
     audit_rows = audit.withColumn("recorded_at", F.current_timestamp())
     audit_staging = staging + "-audit"
     audit_rows.write.mode("overwrite").parquet(audit_staging)
-    staged = spark.read.parquet(staging)
+    staged_schema = changed.select(*[c for c in STORE_COLUMNS if c != "price_date"], "price_date").schema
+    staged = spark.read.schema(staged_schema).parquet(staging)
     if staged.limit(1).count() > 0:
         (staged.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("price_date").parquet(store_path))
-    spark.read.parquet(audit_staging).write.mode("append").parquet(audit_path)
+    spark.read.schema(audit_rows.schema).parquet(audit_staging).write.mode("append").parquet(audit_path)
     return read_store(spark, store_path)
 
 
