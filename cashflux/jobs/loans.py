@@ -232,3 +232,35 @@ def card_principal_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE)
     """Control that the card model returns its input principal (average over scenarios)."""
     cards, applied = _card_applied(spark, data_dir, as_of)
     return principal_check(cards, pp.card_flows(applied), as_date(as_of))
+
+
+def prepayment_card_calendar(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, strict: bool = False,
+                             warehouse: str | None = None) -> DataFrame:
+    """Card prepayment on a 200-month billing calendar, 90 periods, company 1 (variant not scheduled).
+
+    Subproduct names go through a strict name map.  In strict mode an unmapped
+    name fails the job; otherwise unmapped rows take the scheduled card model's
+    segment rule, and their names are written with row counts beside the flows.
+    """
+    as_of = as_date(as_of)
+    wh = warehouse_dir(spark, warehouse, "prepago_tarjetas_calendario")
+    balances = read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(as_of))
+    rows, unmapped = pp.mapped_card_rows(balances)
+    unmapped = materialize(unmapped, os.path.join(wh, "unmapped_card_names"))
+    if strict and unmapped.limit(1).count() > 0:
+        names = [r["name"] for r in unmapped.limit(20).collect()]
+        raise pp.UnmappedCardNames(f"card names outside the map: {names}")
+    params = ModelParameters(param_docs(spark, data_dir), "prepago_tarjetas", single_date(spark, as_of))
+    schedule = pp.card_calendar_schedule(rows if strict else pp.with_rule_fallback(rows))
+    rates = pp.smm_curve(params)
+    applied = pp.apply_prepayment(schedule, rates, pp.scenarios(params),
+                                  keys=("as_of", "segment", "billing_day"), rate_keys=("as_of", "segment"))
+    flows = materialize(pp.card_flows(applied), os.path.join(wh, "flows"))
+    product = F.concat(F.lit("MT_R13_TC_CMR_"), F.col("scenario"))
+    subproduct = F.concat(F.lit("MT_R13_TC_CMR_"), F.col("segment"), F.lit("_"), F.col("scenario"))
+    values = modelled_flow_values(
+        F.col("flow_date"), as_of=F.col("as_of"), company=1, side="ACT", currency="CLP",
+        settlement_currency="CLP", product=product, subproduct=subproduct,
+        principal=F.col("principal"), interest=F.col("interest"))
+    write_daily_flows(to_layout(flows, values), wh, "prepago_tarjetas_calendario")
+    return flows

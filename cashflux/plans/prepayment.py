@@ -150,3 +150,100 @@ def card_flows(applied: DataFrame) -> DataFrame:
         "as_of", "segment", F.col("billing_day").cast("int").alias("billing_day"), "scenario",
         F.col("period").cast("int").alias("period"), "flow_date",
         F.greatest(F.lit(0.0), total - interest).alias("principal"), interest.alias("interest"))
+
+
+# ---- cards on a billing calendar (variant kept but not scheduled) ---------
+
+# Strict map of card subproduct names (upper case) to segment.
+CARD_NAME_MAP = {
+    "AVANCE": "NO_SAV",
+    "AVANCE RENEGOCIADO": "NO_SAV",
+    "AVANCE RENEGOCIADO-INCUMPLIMIENTO": "NO_SAV",
+    "AVANCE RENEGOCIADO-MORA": "NO_SAV",
+    "AVANCE-INCUMPLIMIENTO": "NO_SAV",
+    "AVANCE-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "AVANCE-MORA": "NO_SAV",
+    "COMPRA": "NO_SAV",
+    "COMPRA RENEGOCIADO": "NO_SAV",
+    "COMPRA RENEGOCIADO-INCUMPLIMIENTO": "NO_SAV",
+    "COMPRA RENEGOCIADO-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "COMPRA RENEGOCIADO-MORA": "NO_SAV",
+    "COMPRA-INCUMPLIMIENTO": "NO_SAV",
+    "COMPRA-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "COMPRA-MORA": "NO_SAV",
+    "REVOLVING": "NO_SAV",
+    "REVOLVING RENEGOCIADO-INCUMPLIMIENTO": "NO_SAV",
+    "REVOLVING RENEGOCIADO-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "REVOLVING RENEGOCIADO-MORA": "NO_SAV",
+    "REVOLVING-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "SUPER AVANCE": "SAV",
+    "SUPER AVANCE RENEGOCIADO": "SAV",
+    "SUPER AVANCE RENEGOCIADO-MORA": "NO_SAV",
+    "SUPER AVANCE-INCUMPLIMIENTO": "SAV",
+    "SUPER AVANCE-INCUMPLIMIENTO-MORA": "NO_SAV",
+    "SUPER AVANCE MORA": "NO_SAV",
+    "SUPER AVANCE-MORA": "NO_SAV",
+}
+CALENDAR_MONTHS = 200
+
+
+class UnmappedCardNames(ValueError):
+    """Card subproduct names outside the strict name map."""
+
+
+def mapped_card_rows(balances: DataFrame, name_map: dict[str, str] = CARD_NAME_MAP) -> tuple[DataFrame, DataFrame]:
+    """Card rows with a segment from the strict name map, and the unmapped names with row counts.
+
+    Names are trimmed and upper-cased before lookup.  Unmapped rows keep a null segment.
+    """
+    spark = balances.sparkSession
+    mapping = spark.createDataFrame(list(name_map.items()), "name string, segment string")
+    cards = balances.where((F.col("product") == CARD_PRODUCT) & F.col("due_date").isNotNull()).withColumn(
+        "name", F.upper(F.trim("subproduct")))
+    rows = cards.join(F.broadcast(mapping), "name", "left")
+    unmapped = rows.where(F.col("segment").isNull()).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    return rows, unmapped
+
+
+def with_rule_fallback(rows: DataFrame) -> DataFrame:
+    """Give unmapped card rows the scheduled model's segment rule (MORA is NO_SAV, SUPER AVANCE prefix is SAV)."""
+    sub = F.col("subproduct")
+    rule = F.when(F.upper(sub).contains("MORA"), F.lit("NO_SAV")).when(
+        sub.startswith("SUPER AVANCE"), F.lit("SAV")).otherwise(F.lit("NO_SAV"))
+    return rows.withColumn("segment", F.coalesce(F.col("segment"), rule))
+
+
+def card_calendar(keys: DataFrame, months: int = CALENDAR_MONTHS) -> DataFrame:
+    """Billing dates of each (as_of, segment, billing_day) for ``months`` months after T.
+
+    The day is capped at the month's length, and at 28 in February.
+    """
+    m = keys.select("*", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("m"))
+    first = F.trunc(F.add_months("as_of", F.col("m")), "month")
+    cap = F.when(F.month(first) == 2, F.lit(28)).otherwise(F.dayofmonth(F.last_day(first)))
+    return m.select("as_of", "segment", "billing_day",
+                    F.make_date(F.year(first), F.month(first), F.least(F.col("billing_day"), cap)).alias("flow_date"))
+
+
+def card_calendar_schedule(rows: DataFrame, cap: int = 90) -> DataFrame:
+    """Card flows densified onto the billing calendar, folded at ``cap`` periods, trailing zeros trimmed.
+
+    The billing day is the day of month of the due date, with 28 read as 30 for
+    SAV rows due in February.  Past-due and off-calendar flows are dropped.
+    """
+    from cashflux.operators.windows import trim_trailing_zeros
+
+    day = F.dayofmonth("due_date")
+    bday = F.when((F.col("segment") == "SAV") & (F.month("due_date") == 2) & (day == 28), F.lit(30)).otherwise(day)
+    live = rows.where(F.col("segment").isNotNull() & (F.col("due_date") >= F.col("as_of"))).withColumn(
+        "billing_day", bday)
+    per_date = (live.groupBy("as_of", "segment", "billing_day", F.col("due_date").alias("flow_date"))
+                .agg(F.sum(F.coalesce("principal", F.lit(0.0))).alias("k"),
+                     F.sum(F.coalesce("interest", F.lit(0.0))).alias("i")))
+    cal = card_calendar(per_date.select("as_of", "segment", "billing_day").distinct())
+    dense = cal.join(per_date, ["as_of", "segment", "billing_day", "flow_date"], "left").select(
+        "as_of", "segment", "billing_day", "flow_date", F.coalesce("k", F.lit(0.0)).alias("k"),
+        F.coalesce("i", F.lit(0.0)).alias("i"))
+    folded = fold_tail(dense, ["as_of", "segment", "billing_day"], "flow_date", ["k", "i"], cap)
+    folded = folded.withColumn("_amount", F.abs("k") + F.abs("i"))
+    return trim_trailing_zeros(folded, ["as_of", "segment", "billing_day"], "period", "_amount").drop("_amount")
