@@ -8,9 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashflux.plans.params import ModelParameters
 from cashflux.schemas import FLOW_COLUMNS
 from cashflux.session import run_dir
 from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments
+from cashflux.sources.parameters import parameter_cells
 from cashflux.sources.tables import read_table, table_path
 
 PROCESS_DATE = dt.date(2026, 5, 4)
@@ -69,6 +71,31 @@ def param_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "param_docs")
 
 
+_CELLS: dict[tuple, DataFrame] = {}
+
+
+def param_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed cells of every parameter document, parsed once per session and source file.
+
+    The documents are a fixed-size workbook set, so keeping their cells cached is
+    bounded whatever the size of the positions.
+    """
+    source = table_path(data_dir, "param_docs")
+    stat = os.stat(source) if os.path.exists(source) else None
+    key = (os.path.abspath(source), stat.st_size if stat else None, stat.st_mtime if stat else None,
+           id(spark.sparkContext))
+    cells = _CELLS.get(key)
+    if cells is None:
+        cells = parameter_cells(param_docs(spark, data_dir)).cache()
+        _CELLS[key] = cells
+    return cells
+
+
+def model_parameters(spark: SparkSession, data_dir: str, model: str, dates: DataFrame) -> ModelParameters:
+    """The parameters of ``model`` chosen per process date, from the session's parsed cells."""
+    return ModelParameters(param_docs(spark, data_dir), model, dates, cells=param_cells(spark, data_dir))
+
+
 def single_date(spark: SparkSession, as_of) -> DataFrame:
     return spark.range(1).select(F.lit(as_date(as_of)).alias("as_of"))
 

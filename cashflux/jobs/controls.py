@@ -71,7 +71,7 @@ def input_control(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, strict
     stored = spark.read.parquet(path)
     if strict:
         ctl.raise_if(stored, F.col("level") == "CRITICAL", "critical drift in the installment extract")
-    return stored
+    return ctl.alerts(stored)
 
 
 def balance_drift(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, previous=PREVIOUS_DATE) -> DataFrame:

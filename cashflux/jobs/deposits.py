@@ -7,11 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashflux.jobs.common import PROCESS_DATE, as_date, materialize, param_docs, single_date, warehouse_dir
-from cashflux.jobs.common import write_daily_flows
+from cashflux.jobs.common import (
+    PROCESS_DATE,
+    as_date,
+    materialize,
+    model_parameters,
+    param_docs,
+    single_date,
+    warehouse_dir,
+    write_daily_flows,
+)
 from cashflux.plans import credit_lines as lc
 from cashflux.plans import deposits as dep
-from cashflux.plans.params import ModelParameters
 from cashflux.schemas import modelled_flow_values, to_layout
 from cashflux.sources.parameters import parameter_cells
 from cashflux.sources.tables import read_table
@@ -26,7 +33,7 @@ def deposits_daily(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, wareh
     as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "nmd")
     dates = single_date(spark, as_of)
-    params = ModelParameters(param_docs(spark, data_dir), "nmd", dates)
+    params = model_parameters(spark, data_dir, "nmd", dates)
     flows = materialize(dep.deposits_daily(spark, _balances(spark, data_dir, as_of), params, dates),
                         os.path.join(wh, "nmd_flows"))
     labels = F.create_map(*[x for k, v in dep.DAILY_LABELS.items() for x in (F.lit(k), F.lit(v))])
@@ -43,7 +50,7 @@ def credit_lines(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehou
     """Credit-line run-off over 1096 days split into asset and liability flows, plus drawdowns."""
     as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "lc")
-    params = ModelParameters(param_docs(spark, data_dir), "lc", single_date(spark, as_of))
+    params = model_parameters(spark, data_dir, "lc", single_date(spark, as_of))
     flows = materialize(lc.credit_line_flows(_balances(spark, data_dir, as_of), params),
                         os.path.join(wh, "lc_flows"))
     code = F.when(F.col("side") == "ACT", F.lit("ML_C46_Linea_de_Credito_Ingreso_Ajustado")).otherwise(
@@ -60,7 +67,7 @@ def deposits_monthly(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, war
     as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "ssv")
     dates = single_date(spark, as_of)
-    params = ModelParameters(param_docs(spark, data_dir), "ssv", dates)
+    params = model_parameters(spark, data_dir, "ssv", dates)
     flows = materialize(dep.deposits_monthly(spark, _balances(spark, data_dir, as_of), params, dates),
                         os.path.join(wh, "ssv_flows"))
     currency = F.when(F.col("product").isin("AGD", "AGI"), F.lit("CLF")).otherwise(F.lit("CLP"))

@@ -11,13 +11,12 @@ from cashflux.jobs.common import (
     PROCESS_DATE,
     as_date,
     materialize,
-    param_docs,
+    model_parameters,
     single_date,
     warehouse_dir,
     write_daily_flows,
 )
 from cashflux.plans import investments as inv
-from cashflux.plans.params import ModelParameters
 from cashflux.schemas import to_layout
 from cashflux.sources.history import export_csv
 from cashflux.sources.tables import read_table
@@ -57,7 +56,7 @@ def _positions(spark, data_dir):
 
 
 def _params(spark, data_dir, as_of):
-    return ModelParameters(param_docs(spark, data_dir), MODEL, single_date(spark, as_of))
+    return model_parameters(spark, data_dir, MODEL, single_date(spark, as_of))
 
 
 def _books(spark, data_dir, as_of, params=None):

@@ -12,7 +12,7 @@ from cashflux.jobs.common import (
     as_date,
     installments_at,
     materialize,
-    param_docs,
+    model_parameters,
     single_date,
     warehouse_dir,
     write_daily_flows,
@@ -20,7 +20,6 @@ from cashflux.jobs.common import (
 from cashflux.plans import prepayment as pp
 from cashflux.plans import segments as seg
 from cashflux.plans.delinquency import delinquency_detail, delinquency_flows
-from cashflux.plans.params import ModelParameters
 from cashflux.schemas import modelled_flow_values, to_layout
 from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures
 from cashflux.sources.tables import read_table
@@ -50,7 +49,7 @@ def _delinquency(spark: SparkSession, data_dir: str, model: str, as_of, dates: D
     if loans is None:
         loans = installments_at(spark, data_dir, [as_of])
     classified = seg.classify_loans(loans, seg.rules(spark, model))
-    params = ModelParameters(param_docs(spark, data_dir), model, dates)
+    params = model_parameters(spark, data_dir, model, dates)
     return delinquency_detail(classified, params, dates, seg.segments_of(model))
 
 
@@ -136,7 +135,7 @@ def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_
     as_of = as_date(as_of)
     dates = single_date(spark, as_of)
     loans = seg.classify_loans(installments_at(spark, data_dir, [as_of]), seg.rules(spark, model))
-    params = ModelParameters(param_docs(spark, data_dir), model, dates)
+    params = model_parameters(spark, data_dir, model, dates)
     schedule = pp.contractual_schedule(loans, snap_day, cap)
     rates = pp.smm_curve(params, column_of_segment)
     return pp.apply_prepayment(schedule, rates, pp.scenarios(params))
@@ -186,7 +185,7 @@ def _card_applied(spark, data_dir, as_of, model="prepago_tarjetas"):
     balances = read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(as_of))
     cards = pp.card_rows(balances)
     schedule = pp.card_schedule(cards)
-    params = ModelParameters(param_docs(spark, data_dir), model, dates)
+    params = model_parameters(spark, data_dir, model, dates)
     rates = pp.flat_card_rates(params, schedule)
     applied = pp.apply_prepayment(schedule, rates, pp.scenarios(params),
                                   keys=("as_of", "segment", "billing_day"), rate_keys=("as_of", "segment"))
@@ -250,7 +249,7 @@ def prepayment_card_calendar(spark: SparkSession, data_dir: str, as_of=PROCESS_D
     if strict and unmapped.limit(1).count() > 0:
         names = [r["name"] for r in unmapped.limit(20).collect()]
         raise pp.UnmappedCardNames(f"card names outside the map: {names}")
-    params = ModelParameters(param_docs(spark, data_dir), "prepago_tarjetas", single_date(spark, as_of))
+    params = model_parameters(spark, data_dir, "prepago_tarjetas", single_date(spark, as_of))
     schedule = pp.card_calendar_schedule(rows if strict else pp.with_rule_fallback(rows))
     rates = pp.smm_curve(params)
     applied = pp.apply_prepayment(schedule, rates, pp.scenarios(params),

@@ -18,8 +18,12 @@ from cashflux.sources.parameters import parameter_cells
 class ModelParameters:
     """The documents of one model key, parsed into cells, with the per-date choice of version."""
 
-    def __init__(self, docs: DataFrame, model: str, dates: DataFrame):
-        """``dates`` holds the process dates (column ``as_of``) the model runs for."""
+    def __init__(self, docs: DataFrame, model: str, dates: DataFrame, cells: DataFrame | None = None):
+        """``dates`` holds the process dates (column ``as_of``) the model runs for.
+
+        ``cells`` may pass the already parsed cells of ``docs`` (for example kept
+        for a whole session); otherwise the chosen documents are parsed here.
+        """
         self.model = model
         own = docs.where(F.col("model") == model)
         versions = own.select("doc_id", "version_date")
@@ -30,8 +34,11 @@ class ModelParameters:
         # The chosen documents are parsed once and kept: every sheet below reads
         # the same small cell table, whose size is bounded by the workbook.
         self.date_docs = self.date_docs.cache()
-        self.cells = parameter_cells(
-            own.join(self.date_docs.select("doc_id").distinct(), "doc_id", "left_semi")).cache()
+        chosen = self.date_docs.select("doc_id").distinct()
+        if cells is None:
+            self.cells = parameter_cells(own.join(chosen, "doc_id", "left_semi")).cache()
+        else:
+            self.cells = cells.join(F.broadcast(chosen), "doc_id", "left_semi")
 
     def sheet(self, sheet: str, columns: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
         """Rows of a sheet for every process date: ``as_of``, ``row_no`` and the named columns."""
