@@ -170,7 +170,8 @@ def deposits_daily(spark: SparkSession, balances: DataFrame, params: ModelParame
     """
     decayed = ACCOUNT_PRODUCTS + DECAYED_TERM_PRODUCTS
     check_decay_rates(params, dates, decayed)
-    sums = product_date_sums(classify_daily(spark, balances))
+    # One row per (date, product, due date): bounded by the calendar, shared by two branches.
+    sums = product_date_sums(classify_daily(spark, balances)).cache()
     base = daily_balances(sums, dates, decayed).join(decay_parameters(params), ["as_of", "product"], "left")
     flows = decay_flows(base, horizon)
     accounts = first_band_floor(flows.where(F.col("product").isin(ACCOUNT_PRODUCTS)))
