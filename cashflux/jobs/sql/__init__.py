@@ -24,4 +24,6 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Queries with reference SQL; files starting with ``_`` are shared fragments."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
