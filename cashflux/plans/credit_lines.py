@@ -44,7 +44,8 @@ def split_by_sign(amount: F.Column) -> tuple[F.Column, F.Column]:
 
 def runoff_flows(b0: DataFrame, lp: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Signed flows per (as_of, day) for days 1..H+1."""
-    base = b0.join(lp, "as_of").withColumn("kappa", F.greatest(F.lit(0.0), F.col("lam") + Z_95 * F.col("sigma")))
+    base = (lp.join(b0, "as_of", "left").withColumn("B0", F.coalesce("B0", F.lit(0.0)))
+            .withColumn("kappa", F.greatest(F.lit(0.0), F.col("lam") + Z_95 * F.col("sigma"))))
     days = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon + 1))).alias("day"))
 
     def bal(i):
