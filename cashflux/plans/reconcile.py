@@ -3,7 +3,8 @@
 Totals and group sums come from one aggregate over both sides tagged by side,
 so a missing side is simply an empty sum and null group keys match each other.
 Row pairing numbers duplicate keys by occurrence (sorted by principal, then
-interest, nulls first) and full-joins on key and occurrence with null-safe
+interest, nulls first; spread over the cluster even when one key holds a large
+share of the rows) and full-joins on key and occurrence with null-safe
 equality.
 """
 
@@ -11,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashflux.functions.parsing import blank_to_null, parse_amount, parse_integer, parse_mixed_date
+from cashflux.operators.occurrences import number_occurrences
 
 MEASURES = ["principal", "interest"]
 ROW_KEY = ["product", "subproduct", "currency", "due_date", "installment_no"]
@@ -81,9 +83,8 @@ def _blank_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _numbered(df: DataFrame, keys: Sequence[str], part: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*part, *keys).orderBy(F.col("principal").asc_nulls_first(),
-                                                 F.col("interest").asc_nulls_first())
-    return df.withColumn("occurrence", F.row_number().over(w))
+    """Occurrence numbers within each key, without sorting a large key in one task."""
+    return number_occurrences(df, [*part, *keys], MEASURES, "occurrence")
 
 
 def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str] = ROW_KEY,
