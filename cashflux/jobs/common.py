@@ -78,7 +78,9 @@ def param_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed cells of every parameter document, parsed once per session and source file.
 
     The documents are a fixed-size workbook set, so keeping their cells cached is
-    bounded whatever the size of the positions.
+    bounded whatever the size of the positions.  For the same reason they are
+    spread over the cores by document before parsing (a shuffle of a few dozen
+    rows), instead of parsing every document in the task that reads the file.
     """
     source = table_path(data_dir, "param_docs")
     stat = os.stat(source) if os.path.exists(source) else None
@@ -86,7 +88,8 @@ def param_cells(spark: SparkSession, data_dir: str) -> DataFrame:
            id(spark.sparkContext))
     cells = _CELLS.get(key)
     if cells is None:
-        cells = parameter_cells(param_docs(spark, data_dir)).cache()
+        docs = param_docs(spark, data_dir).repartition(spark.sparkContext.defaultParallelism, "doc_id")
+        cells = parameter_cells(docs).cache()
         _CELLS[key] = cells
     return cells
 
