@@ -185,6 +185,16 @@ def investment_liquidation(spark: SparkSession, data_dir: str, as_of=PROCESS_DAT
                         "loss", "balance")
 
 
+def liquidation_by_group(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """The daily sale schedule with each class opened by the value of its whole available book.
+
+    The standard schedule opens a class with its first (product, currency)
+    group only; this variant sells down every group of the class, which shows
+    how much of the book the sale limits and haircuts leave unsold.
+    """
+    return investment_liquidation(spark, data_dir, as_of, opening="all")
+
+
 VALUED_COLUMNS = ["flow_set", "label", "company", "currency", "product", "subproduct", "payment_date",
                   "repricing_date", "pv_principal", "pv_interest", "rate", "amount_clp", "position_id", "ticker"]
 

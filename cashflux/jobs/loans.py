@@ -102,8 +102,9 @@ def delinquency_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
     return _run_delinquency(spark, data_dir, "mora_hipotecario", as_date(as_of), warehouse, "CLF", code, code)
 
 
-def delinquency_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Consumer delinquency for every extract date in one job.
+def _backfill(spark: SparkSession, data_dir: str, model: str, currency: str, product: F.Column,
+              subproduct: F.Column, warehouse: str | None) -> DataFrame:
+    """One delinquency book for every extract date in one job: ``as_of, segment, day, principal, interest``.
 
     The process date is a column throughout, so all dates share one scan, one
     aggregate and one matrix join; each date picks its own parameter version.
@@ -111,16 +112,27 @@ def delinquency_backfill(spark: SparkSession, data_dir: str, warehouse: str | No
     """
     from cashflux.sources.history import replace_slices
 
-    wh = warehouse_dir(spark, warehouse, "mora_consumo_backfill")
+    wh = warehouse_dir(spark, warehouse, f"{model}_backfill")
     loans = installments_at(spark, data_dir)
     dates = loans.select("as_of").distinct()
-    detail = materialize(_delinquency(spark, data_dir, "mora_consumo", None, dates=dates, loans=loans),
-                         os.path.join(wh, "mora_consumo_detail"), ["as_of"])
+    detail = materialize(_delinquency(spark, data_dir, model, None, dates=dates, loans=loans),
+                         os.path.join(wh, f"{model}_detail"), ["as_of"])
+    layout = _delinquency_layout(detail, currency, product, subproduct).withColumn("model", F.lit(model))
+    replace_slices(layout, os.path.join(wh, "flow_history"), os.path.join(wh, "flow_history_backup"))
+    return delinquency_flows(detail).drop("flow_date")
+
+
+def delinquency_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Consumer delinquency for every extract date in one job; each date equals its single-date run."""
     code = F.when(F.col("segment") == "RENEGOCIADO", F.lit(DELINQUENCY_PREFIX + "RENEGOCIADO")).otherwise(
         F.lit(DELINQUENCY_PREFIX + "CONSUMO"))
-    layout = _delinquency_layout(detail, "CLP", code, code).withColumn("model", F.lit("mora_consumo"))
-    replace_slices(layout, os.path.join(wh, "flow_history"), os.path.join(wh, "flow_history_backup"))
-    return delinquency_flows(detail)
+    return _backfill(spark, data_dir, "mora_consumo", "CLP", code, code, warehouse)
+
+
+def delinquency_backfill_mortgage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Mortgage delinquency for every extract date in one job; each date equals its single-date run."""
+    code = F.lit(DELINQUENCY_PREFIX + "HIPOTECARIO")
+    return _backfill(spark, data_dir, "mora_hipotecario", "CLF", code, code, warehouse)
 
 
 # ---- prepayment ----------------------------------------------------------

@@ -101,11 +101,14 @@ def test_delinquency_matches_brute_force(spark, data_root, folder, model, job):
         assert r.flow_date == T + dt.timedelta(days=r.day)
 
 
-def test_backfill_equals_single_date_runs(spark, data_root):
+@pytest.mark.parametrize("backfill,single_run", [(loans.delinquency_backfill, loans.delinquency_consumer),
+                                                 (loans.delinquency_backfill_mortgage, loans.delinquency_mortgage)])
+def test_backfill_equals_single_date_runs(spark, data_root, backfill, single_run):
     data_dir = os.path.join(data_root, "sf0.001")
-    back = loans.delinquency_backfill(spark, data_dir).toPandas()
+    back = backfill(spark, data_dir).toPandas()
+    assert len(back.as_of.unique()) > 1
     for as_of in sorted(back.as_of.unique()):
-        single = loans.delinquency_consumer(spark, data_dir, as_of=as_of).toPandas()
+        single = single_run(spark, data_dir, as_of=as_of).toPandas()
         part = back[back.as_of == as_of].sort_values(["segment", "day"]).reset_index(drop=True)
         single = single.sort_values(["segment", "day"]).reset_index(drop=True)
         assert np.allclose(part.principal, single.principal) and np.allclose(part.interest, single.interest)
@@ -224,3 +227,17 @@ def test_merge_prices_twice_changes_nothing(spark, small_dir, tmp_path):
 def test_previous_business_day_skips_weekend_and_holiday(spark, small_dir):
     got = {r.as_of: r.prev_day for r in controls.previous_business_day(spark, small_dir).collect()}
     assert got[T] == dt.date(2026, 4, 30)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_group_liquidation_opens_with_the_whole_class(spark, data_root, folder):
+    from cashflux.jobs import investments
+
+    data_dir = os.path.join(data_root, folder)
+    whole = investments.liquidation_by_group(spark, data_dir).where("day = 0").toPandas().set_index("class")
+    first = investments.investment_liquidation(spark, data_dir).where("day = 0").toPandas().set_index("class")
+    values = investments.position_weights(spark, data_dir).toPandas().groupby("class").value.sum()
+    assert set(whole.index) == set(first.index)
+    for cls, row in whole.iterrows():
+        assert np.isclose(row.balance, values[cls], rtol=1e-9, atol=1e-6)
+        assert row.balance >= first.loc[cls, "balance"] - 1e-6 or first.loc[cls, "balance"] < 0
