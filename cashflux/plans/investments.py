@@ -276,23 +276,37 @@ aggregate(
 """
 
 
+def _let(var: str, fields: dict[str, str], body: str) -> str:
+    """``body`` with ``var.<field>`` bound to each expression of ``fields``, each evaluated once.
+
+    SQL lambdas have no local variables; a one-element ``transform`` binds them,
+    which keeps the fold's expression linear in size instead of repeating every
+    intermediate value wherever it is used.
+    """
+    struct = ", ".join(f"'{k}', {v}" for k, v in fields.items())
+    return f"element_at(transform(array(named_struct({struct})), {var} -> {body}), 1)"
+
+
 def _fold_expression() -> str:
     b = "acc.b"
-    loss = f"greatest(0D, {b} * (exp(d.haircut) - exp(acc.hprev)))"
-    weekend = "d.weekday IN (6, 7)"
-    plan = f"(CASE WHEN {weekend} THEN 0D ELSE coalesce(d.daily_limit, 0D) END)"
-    room = f"({b} - {plan} - {loss})"
-    sellout = f"({room} < 0 AND -{room} < greatest({plan}, 1D) AND NOT ({weekend}))"
-    sale = f"(CASE WHEN {room} >= 0 THEN {plan} WHEN {sellout} THEN greatest(0D, {b} - {loss}) ELSE 0D END)"
-    inflow = "coalesce(d.repo_inflow, 0D)"
-    kept = f"(CASE WHEN {sellout} THEN 0D ELSE {b} - {sale} - {loss} END)"
-    nxt = (f"(CASE WHEN {inflow} > 0 AND {b} <= 0 THEN {inflow} * exp(-d.haircut) "
-           f"WHEN {inflow} > 0 THEN {kept} + {inflow} * exp(-d.haircut) ELSE {kept} END)")
-    snapped = f"(CASE WHEN abs({nxt}) < 1e-6 THEN 0D ELSE {nxt} END)"
-    state = (f"named_struct('b', {snapped}, 'hprev', d.haircut, 'out', concat(acc.out, array(named_struct("
-             f"'day', d.day, 'weekday', d.weekday, 'haircut', d.haircut, 'repo_inflow', {inflow}, "
-             f"'daily_limit', d.daily_limit, 'sale', {sale}, 'loss', {loss}, 'balance', {snapped}))))")
-    return _LIQUIDATION_FOLD.replace("WITH_STATE", state)
+    state = ("named_struct('b', s.balance, 'hprev', d.haircut, 'out', concat(acc.out, array(named_struct("
+             "'day', d.day, 'weekday', d.weekday, 'haircut', d.haircut, 'repo_inflow', x.inflow, "
+             "'daily_limit', d.daily_limit, 'sale', u.sale, 'loss', x.loss, 'balance', s.balance))))")
+    snapped = _let("s", {"balance": "CASE WHEN abs(n.next) < 1e-6 THEN 0D ELSE n.next END"}, state)
+    nxt = _let("n", {"next": (f"CASE WHEN x.inflow > 0 AND {b} <= 0 THEN x.inflow * exp(-d.haircut) "
+                              "WHEN x.inflow > 0 THEN k.kept + x.inflow * exp(-d.haircut) ELSE k.kept END")}, snapped)
+    kept = _let("k", {"kept": f"CASE WHEN z.sellout THEN 0D ELSE {b} - u.sale - x.loss END"}, nxt)
+    sale = _let("u", {"sale": (f"CASE WHEN y.room >= 0 THEN x.plan WHEN z.sellout THEN greatest(0D, {b} - x.loss) "
+                               "ELSE 0D END")}, kept)
+    sellout = _let("z", {"sellout": "y.room < 0 AND -y.room < greatest(x.plan, 1D) AND NOT x.weekend"}, sale)
+    room = _let("y", {"room": f"{b} - x.plan - x.loss"}, sellout)
+    step = _let("x", {
+        "weekend": "d.weekday IN (6, 7)",
+        "plan": "CASE WHEN d.weekday IN (6, 7) THEN 0D ELSE coalesce(d.daily_limit, 0D) END",
+        "loss": f"greatest(0D, {b} * (exp(d.haircut) - exp(acc.hprev)))",
+        "inflow": "coalesce(d.repo_inflow, 0D)",
+    }, room)
+    return _LIQUIDATION_FOLD.replace("WITH_STATE", step)
 
 
 def liquidate(openings: DataFrame, curve: DataFrame, limits: DataFrame, ladder: DataFrame) -> DataFrame:
