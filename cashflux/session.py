@@ -1,12 +1,12 @@
-"""Session helpers: building a session and finding shared scratch storage."""
+"""Session helpers: building a session and writing intermediate tables to shared storage."""
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,23 +35,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is read as given.  Only
-    when it is unset (a local session) a fresh local folder is created and set.
+    A session that runs in one process (``local[...]``) may leave the setting out:
+    driver and executors then see the same disk, and a folder is made for the
+    session.  On a cluster a missing setting is an error, because executors could
+    not see each other's files.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="cashflux-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError(f"{CHECKPOINT_CONF} is not set: name a folder that the driver and all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cashflux-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "cashflux-runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint root for one run of a job; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/cashflux-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to shared storage and read back.
+
+    It cuts the lineage: later steps, and tasks repeated after a lost executor,
+    read the files instead of computing the rows again.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
