@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 #: Bytes of context before the coded byte, at most.
 ORDER = 3
 #: Texts per language that a model learns from at most, chosen by a hash of their id.
-TEXTS_PER_LANGUAGE = 1_500
+TEXTS_PER_LANGUAGE = 1_536
+#: Groups by hash that a language's texts are drawn from evenly.
+DEALS = 256
 UNKNOWN = "und"
 #: Bytes scored at a time, which bounds the memory of a very long text.
 BYTES_AT_ONCE = 1 << 20
@@ -128,10 +130,9 @@ def learn(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
     """
     usable = docs.where(~is_held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     mixed = F.xxhash64("doc_id")
-    deal = Window.partitionBy("lang", F.pmod(mixed, F.lit(256))).orderBy(mixed, "doc_id")
-    # the first of every deal, then of all deals: no task ranks a whole language
-    early = usable.select("lang", "doc_id", mixed.alias("mixed"), F.row_number().over(deal).alias("turn")).where(F.col("turn") <= texts)
-    chosen = early.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "mixed", "doc_id"))).where(F.col("turn") <= texts)
+    # an even draw from every deal, so that no task ranks a whole language
+    deal = Window.partitionBy("lang", F.pmod(mixed, F.lit(DEALS))).orderBy(mixed, "doc_id")
+    chosen = usable.select("doc_id", F.row_number().over(deal).alias("turn")).where(F.col("turn") <= texts // DEALS)
     ids = chosen.select("doc_id").distinct()
     samples: dict[str, list[bytes]] = {}
     for row in usable.select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id").toLocalIterator():
