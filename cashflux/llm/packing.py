@@ -25,7 +25,7 @@ WORD_END = "</w>"
 #: Signs that form a token run of their own after a word.
 TRAILING = b".,;:!?|#%&$*)"
 #: Distinct words whose ids a Python worker remembers.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 450_000
 
 
 class WordTokenizer:
