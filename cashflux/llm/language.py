@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashflux.llm.texts import bound_batches
+
 #: Bytes of context before the coded byte, at most.
 ORDER = 3
 #: Texts per language that a model learns from at most, chosen by a hash of their id.
@@ -142,6 +144,7 @@ def learn(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
 
 def with_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` from the whole text alone."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(trees)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cashflux.llm.texts import bound_batches
 from cashflux.session import written
 
 END_OF_DOCUMENT = 0
@@ -92,6 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, wit
     id alone.  Only a document longer than ``capacity`` is cut, into full pieces and a
     rest.  ``ids`` holds the ids as bytes.
     """
+    bound_batches(docs.sparkSession)
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
     step = capacity * ID_BYTES
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashflux.llm.texts import bound_batches
+
 #: Documents scoring this much or more are predicted good.
 THRESHOLD = 0.3
 #: Labelled documents that a model learns from at most, chosen by a hash of their id.
@@ -164,6 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Addi
 
     Rows with a null id or label are ignored.
     """
+    bound_batches(docs.sparkSession)
     chosen = (
         labels.where(~is_held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -177,6 +180,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Addi
 
 def with_score(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
     """``docs`` with the chance that a document is good, from its whole text alone."""
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

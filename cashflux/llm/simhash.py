@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashflux.llm.components import connected_components
+from cashflux.llm.texts import bound_batches
 from cashflux.session import written
 
 BITS = 64
@@ -46,6 +47,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, fp)`` for every row of ``docs``; other columns are ignored."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashflux.llm.texts import bound_batches
 from cashflux.session import run_dir, written
 
 #: Payloads from this size on are written once; equal ones refer to it.
@@ -98,6 +99,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, s
     behind is never read.  Null html is an empty payload; null ids come first.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sizes = written(pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("size")), "digests")
     owners = written(

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashflux.llm.texts import bound_batches
 from cashflux.session import written
 
 #: Elements whose content is never text of the page.
@@ -292,6 +293,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     A page without an article, or with null html, gives an empty text.
     """
+    bound_batches(pages.sparkSession)
     found = written(host_wrappers(pages), "wrappers").withColumnRenamed("host", "_host")
 
     @F.pandas_udf("string")
