@@ -166,35 +166,27 @@ def liquidation_limits(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -
     return inv.liquidation_limits(_params(spark, data_dir, as_date(as_of))).drop("as_of")
 
 
-def _liquidation(spark, data_dir, as_of, opening="first"):
+def _liquidation(spark, data_dir, as_of):
+    """Schedule and book: each class is sold whole, so its haircuts are weighted over the class total."""
     as_of = as_date(as_of)
-    curve, w, b, params = _haircut(spark, data_dir, as_of)
+    _, w, b, params = _haircut(spark, data_dir, as_of)
+    w = inv.position_weights(w.drop("value", "weight"), within=())
+    curve = inv.haircut_curve(w, inv.haircut_bands(params), inv.class_floors(params))
     ladder = inv.repo_ladder(b.where(F.col("kind") == "repo"))
     limits = inv.liquidation_limits(params)
-    return inv.liquidate(inv.openings(w, opening), curve, limits, ladder), b
+    return inv.liquidate(inv.openings(w), curve, limits, ladder), b
 
 
-def investment_liquidation(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, opening: str = "first") -> DataFrame:
+def investment_liquidation(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
     """Daily sale schedule per instrument class under haircuts, weekends, repo inflows and limits.
 
-    Day 0 holds the opening balance.  ``opening='first'`` opens each class with
-    its first (product, currency) group; ``'all'`` with the whole class.
+    Day 0 holds the opening balance, the whole available value of the class.
     """
-    sched, _ = _liquidation(spark, data_dir, as_of, opening)
+    sched, _ = _liquidation(spark, data_dir, as_of)
     return sched.select("as_of", "class", "day", "weekday", "haircut", "repo_inflow", "daily_limit", "amount",
                         "loss", "balance")
 
 
-def liquidation_by_group(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
-    """The daily sale schedule with each class opened by the value of its whole available book.
-
-    The standard schedule opens a class with its first (product, currency)
-    group only; this variant sells down every group of the class, which shows
-    how much of the book the sale limits and haircuts leave unsold.
-    """
-    return investment_liquidation(spark, data_dir, as_of, opening="all")
-
-
 VALUED_COLUMNS = ["flow_set", "label", "company", "currency", "product", "subproduct", "payment_date",
                   "repricing_date", "pv_principal", "pv_interest", "rate", "amount_clp", "position_id", "ticker"]
 
@@ -231,12 +223,8 @@ def _investment_flows(spark, data_dir, as_of, include_long_repos=True):
     modelled = sets[0]
     for s in sets[1:]:
         modelled = modelled.unionByName(s)
-    # Modelled rows: CLF at its rate (0 when missing), any other currency at 1.
-    clf = rates.where(F.col("currency") == "CLF").select("as_of", F.col("rate").alias("_clf"))
-    modelled = (modelled.join(F.broadcast(clf), "as_of", "left")
-                .withColumn("rate", F.when(F.col("currency") == "CLF", F.coalesce("_clf", F.lit(0.0)))
-                            .otherwise(F.lit(1.0))).drop("_clf")
-                .withColumn("amount_clp", inv.value() * F.col("rate"))
+    # A missing rate stays visible as a null rate and amount.
+    modelled = (inv.value_in_pesos(modelled, rates, keep_unpriced=True)
                 .withColumn("position_id", F.lit(None).cast("long")).withColumn("ticker", F.lit(None).cast("string")))
     f = funds.select(F.lit("funds").alias("flow_set"), F.lit("FFMM").alias("label"), F.lit(1).alias("company"),
                      "currency", F.lit("Inversion Financiera").alias("product"),

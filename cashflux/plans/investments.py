@@ -110,13 +110,13 @@ BOOK_COLUMNS = ["position_id", "kind", "product", "code", "class", "currency", "
                 "days_to_maturity", "repo_days"]
 
 
-def position_weights(available: DataFrame) -> DataFrame:
-    """Each position's value over the total of its (class, as_of, product, currency); null at a zero total.
+def position_weights(available: DataFrame, within: tuple[str, ...] = ("product", "currency")) -> DataFrame:
+    """Each position's value over the total of its class, date and ``within``; null at a zero total.
 
     Totals are a grouped aggregate (map-side combined) joined back on the group
     keys, so a very large group never has to sit in one window partition.
     """
-    keys = ["class", "as_of", "product", "currency"]
+    keys = ["class", "as_of", *within]
     with_value = available.withColumn("value", value())
     totals = with_value.groupBy(*keys).agg(F.sum("value").alias("_total"))
     return with_value.join(totals, [k for k in keys], "left").withColumn(
@@ -335,13 +335,9 @@ def liquidate(openings: DataFrame, curve: DataFrame, limits: DataFrame, ladder:
     return day0.unionByName(steps).withColumnRenamed("sale", "amount")
 
 
-def openings(weights: DataFrame, mode: str = "first") -> DataFrame:
-    """Opening balance per (as_of, class): the first (product, currency) group in key order, or all."""
-    groups = weights.groupBy("as_of", "class", "product", "currency").agg(F.sum("value").alias("v"))
-    if mode == "all":
-        return groups.groupBy("as_of", "class").agg(F.sum("v").alias("opening"))
-    return groups.groupBy("as_of", "class").agg(
-        F.min_by("v", F.struct("product", "currency")).alias("opening"))
+def openings(weights: DataFrame) -> DataFrame:
+    """Opening balance per (as_of, class): its whole available value."""
+    return weights.groupBy("as_of", "class").agg(F.sum("value").alias("opening"))
 
 
 def collapse_subproducts(flows: DataFrame, suffixes=COLLAPSED_SUFFIXES) -> DataFrame:

@@ -68,8 +68,8 @@ def publish_daily(flows: DataFrame, model: str, as_of, daily_path: str) -> DataF
     batch = (flows.where((F.col("model") == model) & (F.col("as_of") == F.lit(as_of)))
              .drop("loaded_at")
              .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
-    cols = [c for c in batch.columns if c != "model"] + ["model"]
-    _dynamic_overwrite(batch.select(*cols), daily_path, ["model"])
+    # Writing the model's own folder replaces its slice even when no row is left for the date.
+    batch.drop("model").write.mode("overwrite").parquet(f"{daily_path}/model={model}")
     return spark.read.parquet(daily_path).where(F.col("model") == model)
 
 

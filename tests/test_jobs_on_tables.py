@@ -9,8 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cashflux.jobs import controls, deposits, loans, parameters, prices
+from cashflux.jobs import controls, deposits, investments, loans, parameters, prices, telemetry
 from cashflux.plans import segments as seg
+from cashflux.sources import history
 
 T = dt.date(2026, 5, 4)
 FOLDERS = ["sf0.001", "odd"]
@@ -230,14 +231,28 @@ def test_previous_business_day_skips_weekend_and_holiday(spark, small_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_group_liquidation_opens_with_the_whole_class(spark, data_root, folder):
-    from cashflux.jobs import investments
-
+def test_liquidation_opens_with_the_whole_class(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    whole = investments.liquidation_by_group(spark, data_dir).where("day = 0").toPandas().set_index("class")
-    first = investments.investment_liquidation(spark, data_dir).where("day = 0").toPandas().set_index("class")
+    opened = investments.investment_liquidation(spark, data_dir).where("day = 0").toPandas().set_index("class")
     values = investments.position_weights(spark, data_dir).toPandas().groupby("class").value.sum()
-    assert set(whole.index) == set(first.index)
-    for cls, row in whole.iterrows():
+    for cls, row in opened.iterrows():
         assert np.isclose(row.balance, values[cls], rtol=1e-9, atol=1e-6)
-        assert row.balance >= first.loc[cls, "balance"] - 1e-6 or first.loc[cls, "balance"] < 0
+
+
+def test_dollar_collateral_is_valued_at_the_rate_of_the_day(spark, small_dir):
+    flows = investments.investments(spark, small_dir).where("flow_set = 'collateral'").toPandas()
+    rates = investments.value_in_pesos(spark, small_dir).where("currency = 'USD'").toPandas().rate.dropna().unique()
+    dollars = flows[flows.currency == "USD"]
+    assert len(dollars) == 0 or set(dollars.rate) == set(rates)
+    assert np.allclose(flows.amount_clp, (flows.pv_principal.fillna(0) + flows.pv_interest.fillna(0)) * flows.rate)
+
+
+def test_run_reports_load_once(spark, small_dir, tmp_path):
+    first = telemetry.load_run_reports(spark, small_dir, warehouse=str(tmp_path)).count()
+    assert telemetry.load_run_reports(spark, small_dir, warehouse=str(tmp_path)).count() == first
+
+
+def test_publishing_an_empty_date_clears_the_slice(spark, tmp_path):
+    flows = spark.createDataFrame([(T, "m", 1.0)], "as_of date, model string, principal double")
+    assert history.publish_daily(flows, "m", T, f"{tmp_path}/daily").count() == 1
+    assert history.publish_daily(flows, "m", dt.date(2026, 5, 5), f"{tmp_path}/daily").count() == 0
