@@ -9,6 +9,7 @@ built from DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,8 +65,8 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """``array<struct<start, end, value>>`` of all matches, in code points.
+def _matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+    """``array<struct<start, end, value>>`` of the matches whose value ``keep`` accepts, in code points.
 
     The text between matches gives their places: a match starts where all earlier
     gaps and matches end.
@@ -77,7 +78,8 @@ def _matches(text: Column, pattern: str) -> Column:
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + x["gap"]
         end = begin + F.length(x["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("spans"))
+        more = F.concat(done["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"))))
+        return F.struct(end.alias("at"), F.when(keep(x["value"]), more).otherwise(done["spans"]).alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     return F.aggregate(pairs, start, step, lambda done: done["spans"])
@@ -88,7 +90,7 @@ def _none() -> Column:
 
 
 def _of_kind(text: Column, kind: str) -> Column:
-    spans = F.filter(_matches(text, FORMATS[kind]), lambda s: _is_valid(kind, s["value"]))
+    spans = _matches(text, FORMATS[kind], lambda value: _is_valid(kind, value))
     place = F.lit(KINDS.index(kind))
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), place.alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     sign = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind, text.rlike("[0-9]"))
@@ -122,8 +124,8 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     free = F.filter(
-        _matches(text, CANDIDATE),
-        lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & (F.length(_digits(c["value"])) >= 7),
+        _matches(text, CANDIDATE, lambda value: F.length(_digits(value)) >= 7),
+        lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
     )
     seeds = F.transform("_base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind")))
     others = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(None).cast("string").alias("kind")))
