@@ -57,20 +57,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return levelled.select("source", "source_size", F.least(cap, F.coalesce(level * F.col("weight"), cap)).alias("target"))
 
 
+def _deal(seed: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DEALS)).cast("int")
+
+
+def _turn(seed: int) -> Column:
+    return F.xxhash64("doc_id", F.lit(seed + 1))
+
+
 def streams(sized: DataFrame, seed: int) -> DataFrame:
     """``sized(doc_id, source, size)`` with each document's place ``start`` in its source's shuffled stream.
 
     The order follows a hash of ``doc_id`` and is the same in every run.  ``deal`` and
     ``turn`` tell a source's rows apart, repeated rows too.
     """
-    mixed = F.xxhash64("doc_id", F.lit(seed))
-    dealt = sized.withColumn("deal", F.pmod(mixed, F.lit(DEALS)).cast("int"))
+    dealt = sized.withColumn("deal", _deal(seed))
     sums = written(dealt.groupBy("source", "deal").agg(F.sum("size").alias("words")), "deal-sizes")
     before = Window.partitionBy("source").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         F.col("source").alias("_source"), F.col("deal").alias("_deal"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")
     )
-    own = Window.partitionBy("source", "deal").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    own = Window.partitionBy("source", "deal").orderBy(_turn(seed), "doc_id", "size")
     placed = dealt.withColumn("turn", F.row_number().over(own)).withColumn(
         "within", F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     )
@@ -188,16 +195,24 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(words_of(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` as the mix takes them: a document taken twice comes twice, one not taken is left out.
 
     Documents are kept whole, so the one in which a source's target ends comes if at
     least half of it is taken.  Documents without words are in no source's share and
-    are left out.  Rows are matched by ``doc_id``, source and size.
+    are left out.  Rows with the same ``doc_id`` and source come equally often.
+
+    The mix takes each source's stream from its start, so where the last document taken
+    once, twice and so on stands says how often any other comes.  These few places per
+    source are all that meets the texts, which stay where they are.
     """
-    taken = mix(words_of(docs)).where("size > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
+    place = F.struct(_deal(seed).alias("deal"), _turn(seed).alias("turn"), "doc_id")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mix(words_of(docs), seed=seed).where("size > 0").withColumn("times", times).where("times > 0")
+    lasts = written(
+        taken.select(F.col("source").alias("_of"), place.alias("_place"), F.explode(F.sequence(F.lit(1), "times")).alias("_time"))
+        .groupBy("_of", "_time").agg(F.max("_place").alias("_last")),
+        "last-places",
     )
-    times = written(taken.groupBy("_id", "_of").agg(F.max("_times").alias("_times")).where("_times > 0"), "times")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_of"))
-    return docs.join(times, same).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    comes = F.col("source").eqNullSafe(F.col("_of")) & (place <= F.col("_last"))
+    return docs.where(F.col("text").rlike(WORD)).join(lasts, comes).select(docs.columns)
