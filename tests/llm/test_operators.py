@@ -47,6 +47,18 @@ def test_mix_meets_targets_and_limits(spark, none):
     assert mixing.mix(mixing.words_of(none)).count() == 0
 
 
+def test_mixed_documents_come_as_often_as_the_mix_takes_them(spark, odd, none):
+    random = np.random.default_rng(4)
+    rows = [(i, "word " * int(random.integers(0, 90)), "en", "abcd"[int(random.zipf(1.5)) % 4], 1) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    taken = mixing.mix(mixing.words_of(docs)).where("size > 0").collect()
+    want = {r.doc_id: round(r.taken / r["size"]) for r in taken if r.taken / r["size"] % 1 != 0.5}
+    got = {r.doc_id: r["count"] for r in mixing.mixed_documents(docs).groupBy("doc_id").count().collect()}
+    assert {i: got.get(i, 0) for i in want} == want and set(want.values()) >= {1, 2}
+    assert mixing.mixed_documents(odd).where("text is null or trim(text) = ''").isEmpty()
+    assert mixing.mixed_documents(none).count() == 0
+
+
 def plain_fingerprint(text):
     words = [w.lower() for w in re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())]
     if not words:
