@@ -57,10 +57,12 @@ def apply_prepayment(schedule: DataFrame, rates: DataFrame, scen: DataFrame,
     """Add scenario, ``rate`` (s), ``surv`` (S) and ``rem`` (R) to a numbered schedule.
 
     ``schedule`` has ``keys, period, flow_date, k, i``; ``rates`` has ``keys, period, smm``;
-    ``scen`` has ``as_of, scenario, phi``.
+    ``scen`` has ``as_of, scenario, phi``.  A period without a rate fails the query and is named.
     """
     keys = list(keys)
-    with_rates = schedule.join(rates, [*rate_keys, "period"], "left")
+    named = F.concat_ws(", ", *[F.col(c).cast("string") for c in [*rate_keys, "period"]])
+    missing = F.raise_error(F.concat(F.lit("no prepayment rate for "), named)).cast("double")
+    with_rates = schedule.join(rates, [*rate_keys, "period"], "left").withColumn("smm", F.coalesce("smm", missing))
     s = with_rates.join(F.broadcast(scen), "as_of").withColumn(
         "rate", F.least(F.lit(1.0), F.col("phi") * F.col("smm")))
     part = [*keys, "scenario"]

@@ -76,6 +76,15 @@ def test_prepayment_closed_form_example(spark):
     assert [round(r.interest, 9) for r in out] == [10.0, 7.2, 4.05]
 
 
+def test_period_without_a_prepayment_rate_fails_by_name(spark):
+    sched = spark.createDataFrame([(T, "S", 1, T, 5.0, 1.0), (T, "S", 2, T, 5.0, 1.0)],
+                                  "as_of date, segment string, period int, flow_date date, k double, i double")
+    rates = spark.createDataFrame([(T, "S", 1, 0.1)], "as_of date, segment string, period int, smm double")
+    scen = spark.createDataFrame([(T, "BASE", 1.0)], "as_of date, scenario string, phi double")
+    with pytest.raises(Exception, match="no prepayment rate for 2026-01-15, S, 2"):
+        pp.prepayment_flows(pp.apply_prepayment(sched, rates, scen)).collect()
+
+
 def test_prepayment_matches_period_by_period_loop_and_conserves(spark):
     k = [50.0, 0.0, 120.0, 30.0, 75.0, 10.0]
     i = [5.0, -2.0, 3.0, 0.0, 1.5, 0.2]
