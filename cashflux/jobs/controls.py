@@ -12,12 +12,17 @@ from cashflux.jobs.common import (
     PROCESS_DATE,
     as_date,
     installments_at,
+    model_parameters,
     param_docs,
+    single_date,
     warehouse_dir,
 )
 from cashflux.plans import controls as ctl
+from cashflux.plans import deposits as dep
 from cashflux.plans import segments as seg
 from cashflux.plans.params import ModelParameters
+from cashflux.plans.telemetry import KNOWN_MODELS
+from cashflux.session import written
 from cashflux.sources.tables import read_table
 
 HISTORY_MODEL = "mora_consumo"
@@ -82,6 +87,45 @@ def balance_drift(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, previo
     return graded.select("product", "currency", "metric", "previous", "current", "pct", "level")
 
 
+def installment_movements(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """Principal that matured, left, came or changed since the previous working day, per system and currency."""
+    t = as_date(as_of)
+    previous = ctl.previous_business_days(single_date(spark, t), _holidays(spark, data_dir)).first()["prev_day"]
+    return ctl.installment_movements(installments_at(spark, data_dir, [previous, t]), previous, t)
+
+
+def history_completeness(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Models missing from the flow history, or loaded more than once, per working day; strict fails on a missing one."""
+    slices = written(ctl.slice_loads(_history(spark, data_dir)), "slice-loads")
+    out = ctl.history_completeness(slices, _holidays(spark, data_dir), KNOWN_MODELS)
+    if strict:
+        ctl.raise_if(out, F.col("status") == "MISSING", "models missing from the flow history")
+    return out
+
+
+def liquidity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled inflows against outflows of every stored date, per currency and time band, with the running gap."""
+    return ctl.liquidity_gap(_history(spark, data_dir))
+
+
+def model_input_checks(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, strict: bool = False) -> DataFrame:
+    """Gate before the batch: what in the balances, cards, deposit parameters or classes would stop a model."""
+    t = as_date(as_of)
+    now = F.col("as_of") == F.lit(t)
+    balances = read_table(spark, data_dir, "balances").where(now)
+    sums = dep.product_date_sums(dep.classify_daily(spark, balances)).groupBy("product").agg(F.sum("amount").alias("B"))
+    dates = single_date(spark, t)
+    decay = model_parameters(spark, data_dir, "nmd", dates).sheet("decaimiento", ["PRODUCTO"])
+    class_columns = ["CLASE", "CODIGOS_DISP", "CODIGOS_PCTO", "MONEDA", "SUFIJO"]
+    classes = model_parameters(spark, data_dir, "inversiones", dates).sheet("clases", class_columns).select(*class_columns)
+    out = ctl.model_input_checks(
+        read_table(spark, data_dir, "installments").where(now), balances.where(F.col("product") == "TARJETA DE CREDITO"),
+        sums, decay, classes, t, dep.ACCOUNT_PRODUCTS + dep.DECAYED_TERM_PRODUCTS)
+    if strict:
+        ctl.raise_if(out, F.col("count") > 0, "model inputs that would stop a model")
+    return out
+
+
 def _history(spark, data_dir):
     return read_table(spark, data_dir, "flow_history")
 

@@ -74,8 +74,8 @@ def deposits_monthly(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, war
     code = F.concat(F.lit("MT_R13_"), F.col("product"), F.lit("_"), F.upper(F.col("view")), F.lit("_"),
                     F.upper(F.col("row_role")))
     model_rows = flows.select("*", F.col("k").cast("long").alias("installment_no"))
-    # The layout also carries a zero wholesale row per product and view, due T+1.
-    wholesale = flows.where(F.col("row_role") == "noncore").select(
+    # The layout also carries a zero wholesale row for checking accounts in each view, due T+1.
+    wholesale = flows.where((F.col("row_role") == "noncore") & (F.col("product") == "CTA_CTE")).select(
         "as_of", "view", "product", F.lit("wholesale").alias("row_role"), F.lit(0).alias("k"), "flow_date",
         F.lit(0.0).alias("principal"), F.lit(None).cast("long").alias("installment_no"))
     values = modelled_flow_values(F.col("flow_date"), as_of=F.col("as_of"), side="PAS", currency=currency,

@@ -11,6 +11,7 @@ from cashflux.jobs.common import PREVIOUS_DATE, as_date, warehouse_dir
 from cashflux.plans import reconcile as rec
 from cashflux.sources import history as hist
 from cashflux.sources.tables import read_table
+from cashflux.sources.text_files import read_text, write_file_each
 
 DEFAULT_MODEL = "mora_consumo"
 DEFAULT_DATE = PREVIOUS_DATE
@@ -79,3 +80,30 @@ def replace_history(spark: SparkSession, history_path: str, model: str, as_of, b
 def append_history(daily: DataFrame, history_path: str, model: str, as_of) -> DataFrame:
     """Consolidate a daily slice into the history at ``history_path``; returns rows per slice."""
     return hist.append_history(daily, history_path, model, as_date(as_of))
+
+
+def load_legacy_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Complete the flow history with the retired process's slices, and compare both sources per slice.
+
+    The history of ``warehouse`` is completed; it starts as a copy of ``flow_history``.
+    Legacy rows without a model or date are kept in ``legacy_unplaced``.
+    """
+    wh = warehouse_dir(spark, warehouse, "legacy_history")
+    path = os.path.join(wh, "flow_history")
+    hist.seed_history(spark, read_table(spark, data_dir, "flow_history"), path)
+    legacy = rec.conform_legacy(read_table(spark, data_dir, "legacy_flows"))
+    added = hist.add_missing_slices(legacy, path, os.path.join(wh, "legacy_unplaced"))
+    return rec.slice_totals(hist.read_history(spark, path), legacy, added)
+
+
+def export_history_day(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Write one stored date as a CSV file per model, ordered by product and currency; returns what the files hold."""
+    flows = read_table(spark, data_dir, "flow_history")
+    day = as_date(as_of) if as_of else flows.agg(F.max("as_of")).first()[0]
+    rows = flows.where(F.col("as_of") == F.lit(day))
+    if rows.isEmpty():
+        return rows
+    folder = os.path.join(warehouse_dir(spark, warehouse, "history_export"), f"flows_{day}")
+    name = F.concat("model", F.lit(f"_{day}.csv"))
+    write_file_each(rows.withColumn("_file", name), "_file", folder, ["product", "currency"])
+    return read_text(spark, folder, flows.schema)

@@ -166,15 +166,29 @@ def liquidation_limits(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -
     return inv.liquidation_limits(_params(spark, data_dir, as_date(as_of))).drop("as_of")
 
 
-def _liquidation(spark, data_dir, as_of):
-    """Schedule and book: each class is sold whole, so its haircuts are weighted over the class total."""
+def _sale_inputs(spark, data_dir, as_of):
+    """Openings, haircut curve, limits and repo ladder, and the book they come from.
+
+    Each class is sold whole, so its haircuts are weighted over the class total.
+    """
     as_of = as_date(as_of)
     _, w, b, params = _haircut(spark, data_dir, as_of)
     w = inv.position_weights(w.drop("value", "weight"), within=())
     curve = inv.haircut_curve(w, inv.haircut_bands(params), inv.class_floors(params))
     ladder = inv.repo_ladder(b.where(F.col("kind") == "repo"))
     limits = inv.liquidation_limits(params)
-    return inv.liquidate(inv.openings(w), curve, limits, ladder), b
+    return (inv.openings(w), curve, limits, ladder), b
+
+
+def _liquidation(spark, data_dir, as_of):
+    inputs, b = _sale_inputs(spark, data_dir, as_of)
+    return inv.liquidate(*inputs), b
+
+
+def liquidation_capacity(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """How much of the available book each class turns into cash within 7, 30 and 90 days, and what haircuts cost."""
+    inputs, _ = _sale_inputs(spark, data_dir, as_of)
+    return inv.capacity(*inputs)
 
 
 def investment_liquidation(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
@@ -270,28 +284,25 @@ def investments(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehous
     return valued.select(*VALUED_COLUMNS)
 
 
-def ledger_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
-    """Modelled peso total of investments against three ledger categories.
+# Ledger categories that the investment models cover; the names match whole, since one begins another.
+LEDGER_CATEGORIES = {
+    "private": "Inversion Financiera Privado",
+    "public": "Inversion Financiera Publico",
+    "funds": "INVERSIONES FINANCIERAS FONDOS MUTUOS",
+}
 
-    The ledger side is the book at T valued in pesos by accounting category:
-    available for sale, trading and held to maturity (a missing category is 0).
-    """
-    as_of = as_date(as_of)
-    valued = _investment_flows(spark, data_dir, as_of)
-    modelled = valued.agg(F.coalesce(F.sum("amount_clp"), F.lit(0.0)).alias("modelled_clp"))
-    pos = _positions(spark, data_dir).where(F.col("as_of") == F.lit(as_of))
-    cat = F.upper(F.col("accounting_class"))
-    category = (F.when(cat == "HTM", F.lit("htm")).when(cat == "NEGOCIACION", F.lit("trading"))
-                .when(cat == "DISPONIBLE PARA LA VENTA", F.lit("available")))
-    ledger_rows = inv.value_in_pesos(pos.withColumn("category", category).where(F.col("category").isNotNull()),
-                                     _rates(spark, data_dir, as_of), keep_unpriced=False)
-    ledger = ledger_rows.groupBy().pivot("category", ["available", "trading", "htm"]).agg(
-        F.sum("amount_clp")).select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(f"ledger_{c}")
-                                      for c in ["available", "trading", "htm"]])
-    both = modelled.select(F.lit(1).alias("_k"), "*").join(ledger.select(F.lit(1).alias("_k"), "*"), "_k").drop("_k")
-    total = F.col("ledger_available") + F.col("ledger_trading") + F.col("ledger_htm")
-    return both.select(F.lit(as_of).alias("as_of"), "modelled_clp", "ledger_available", "ledger_trading",
-                       "ledger_htm", (F.col("modelled_clp") - total).alias("difference"))
+
+def ledger_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
+    """Modelled peso total of investments against the ledger's balance of three categories at T."""
+    t = as_date(as_of)
+    postings = read_table(spark, data_dir, "ledger").where(F.col("as_of") == F.lit(t))
+    balances = [F.coalesce(F.sum(F.when(F.col("category") == name, F.col("amount_clp"))), F.lit(0.0)).alias(f"ledger_{key}")
+                for key, name in LEDGER_CATEGORIES.items()]
+    modelled = _investment_flows(spark, data_dir, t).agg(F.coalesce(F.sum("amount_clp"), F.lit(0.0)).alias("modelled_clp"))
+    total = sum(F.col(f"ledger_{key}") for key in LEDGER_CATEGORIES)
+    # both sides are one row
+    return modelled.join(postings.agg(*balances)).select(
+        F.lit(t).alias("as_of"), "*", (F.col("modelled_clp") - total).alias("difference"))
 
 
 def additional_portfolio_export(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,

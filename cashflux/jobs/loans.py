@@ -21,7 +21,7 @@ from cashflux.plans import prepayment as pp
 from cashflux.plans import segments as seg
 from cashflux.plans.delinquency import delinquency_detail, delinquency_flows
 from cashflux.schemas import modelled_flow_values, to_layout
-from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures
+from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures, read_installment_files
 from cashflux.sources.tables import read_table
 
 # Output labels: product codes per delinquency model and segment.
@@ -42,6 +42,13 @@ def clean_installments_job(spark: SparkSession, data_dir: str, warehouse: str |
     return typed
 
 
+def land_installment_files(spark: SparkSession, folder: str, names: list[str], warehouse: str | None = None) -> DataFrame:
+    """Land the named text files of the installment extract as a typed table partitioned by as_of."""
+    wh = warehouse_dir(spark, warehouse, "installment_files")
+    typed = materialize(read_installment_files(spark, folder, names), os.path.join(wh, "installments"), ["as_of"])
+    return typed.select(*CLEAN_INSTALLMENT_COLUMNS)
+
+
 def _delinquency(spark: SparkSession, data_dir: str, model: str, as_of, dates: DataFrame | None = None,
                  loans: DataFrame | None = None) -> DataFrame:
     if dates is None:
@@ -135,6 +142,15 @@ def delinquency_backfill_mortgage(spark: SparkSession, data_dir: str, warehouse:
     return _backfill(spark, data_dir, "mora_hipotecario", "CLF", code, code, warehouse)
 
 
+def delinquency_backfill_commercial(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Commercial and student-loan delinquency for every extract date in one job; each date equals its single-date runs."""
+    wh = warehouse_dir(spark, warehouse, "commercial_backfill")
+    code = F.lit(COMMERCIAL_PRODUCT)
+    sellers = _backfill(spark, data_dir, "mora_comercial", "CLP", code, F.lit(COMMERCIAL_PRODUCT + "_SELLERS"), wh)
+    students = _backfill(spark, data_dir, "mora_cae", "CLF", code, F.lit(DELINQUENCY_PREFIX + "CAE"), wh)
+    return sellers.unionByName(students)
+
+
 # ---- prepayment ----------------------------------------------------------
 
 

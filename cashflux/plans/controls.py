@@ -9,11 +9,12 @@ one row per group and task crosses the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashflux.functions.parsing import amount_parse_failed, date_parse_failed, parse_amount
+from cashflux.functions.parsing import amount_parse_failed, date_parse_failed, parse_amount, strip_ws
 
 DRIFT_METRICS = ["principal", "interest", "count"]
 # Default thresholds in percent: (critical, warning) per metric.
@@ -223,3 +224,141 @@ def raise_if(df: DataFrame, condition: Column, message: str) -> None:
     hits = df.where(condition).limit(5).collect()
     if hits:
         raise ControlFailure(f"{message}: {[r.asDict() for r in hits]}")
+
+
+def slice_loads(history: DataFrame) -> DataFrame:
+    """Rows and distinct load times of every stored (as_of, model)."""
+    return history.groupBy("as_of", "model").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("loaded_at").alias("loads"))
+
+
+def history_completeness(slices: DataFrame, holidays: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Every working day and model as MISSING, REPEATED or OK.
+
+    ``slices`` comes from :func:`slice_loads`.  Days run from the first to the last
+    stored one; stored days count even if they are no working days.
+    """
+    span = slices.agg(F.min("as_of").alias("first"), F.max("as_of").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("as_of")).where(F.weekday("as_of") < 5)
+    working = calendar.join(F.broadcast(holidays), F.col("as_of") == F.col("holiday"), "left_anti")
+    days = working.unionByName(slices.select("as_of")).distinct()
+    names = slices.sparkSession.createDataFrame([(m,) for m in known], "model string")
+    models = names.unionByName(slices.select("model")).distinct()
+    listed = days.join(models.agg(F.collect_list("model").alias("models"))).select("as_of", F.explode("models").alias("model"))
+    rows, loads = (F.coalesce(c, F.lit(0)).cast("long") for c in ("rows", "loads"))
+    status = F.when(rows == 0, "MISSING").when(loads > 1, "REPEATED").otherwise("OK")
+    return listed.join(slices, ["as_of", "model"], "left").select(
+        "as_of", "model", rows.alias("rows"), loads.alias("loads"), status.alias("status"))
+
+
+# First day of each time band after band 0, which holds what is due at once or has no date.
+GAP_BANDS = [1, 8, 31, 91, 366]
+
+
+def liquidity_gap(history: DataFrame) -> DataFrame:
+    """Inflows, outflows, gap and running gap per stored date, currency and time band.
+
+    Only the liquidity models' products count; the others serve rate risk.
+    """
+    days = F.datediff("payment_date", "as_of")
+    band = sum(F.when(days >= first, 1).otherwise(0) for first in GAP_BANDS)
+    amount = F.coalesce("principal", F.lit(0.0)) + F.coalesce("interest", F.lit(0.0))
+
+    def total(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, amount)), F.lit(0.0))
+
+    sums = history.where(F.col("product").startswith("ML_")).groupBy("as_of", "currency", band.alias("band_no")).agg(
+        total("ACT").alias("inflow"), total("PAS").alias("outflow"))
+    by_band = sums.groupBy("as_of", "currency").agg(
+        F.map_from_entries(F.collect_list(F.struct("band_no", F.struct("inflow", "outflow")))).alias("bands"))
+    every = by_band.select("as_of", "currency", "bands", F.explode(F.sequence(F.lit(0), F.lit(len(GAP_BANDS)))).alias("band_no"))
+    found = F.try_element_at("bands", F.col("band_no"))
+    flows = every.select("as_of", "currency", "band_no", *[F.coalesce(found[c], F.lit(0.0)).alias(c) for c in ("inflow", "outflow")])
+    gap = F.col("inflow") - F.col("outflow")
+    so_far = Window.partitionBy("as_of", "currency").orderBy("band_no").rowsBetween(Window.unboundedPreceding, 0)
+    return flows.select("as_of", "currency", "band_no", F.round("inflow", 2).alias("inflow"), F.round("outflow", 2).alias("outflow"),
+                        F.round(gap, 2).alias("gap"), F.round(F.sum(gap).over(so_far), 2).alias("running_gap"))
+
+
+CURRENCY_CODES = {"999": "CLP", "998": "CLF", "13": "USD"}
+
+
+def installment_movements(loans: DataFrame, previous, current) -> DataFrame:
+    """How principal went from ``previous`` to ``current`` per system and currency.
+
+    An installment that is gone has matured if it was due by ``current``, else it
+    departed.  Installments are reduced to one row each before they are compared.
+    """
+    was, is_now = (F.col("as_of") == F.lit(d) for d in (previous, current))
+    amount = F.coalesce("principal", F.lit(0.0))
+
+    def at(day: Column) -> Column:
+        return F.coalesce(F.sum(F.when(day, amount)), F.lit(0.0))
+
+    each = loans.where(was | is_now).groupBy("system", "currency_code", "operation_id", "installment_no").agg(
+        at(was).alias("before"), at(is_now).alias("now"), F.max(was).alias("was"), F.max(is_now).alias("is_now"),
+        F.max(F.when(was, F.col("due_date"))).alias("due"))
+    code = F.col("currency_code")
+    names = F.create_map(*[F.lit(x) for pair in CURRENCY_CODES.items() for x in pair])
+    due = F.coalesce(F.col("due").between(F.lit(previous), F.lit(current)), F.lit(False))
+    gone, new = F.col("was") & ~F.col("is_now"), F.col("is_now") & ~F.col("was")
+
+    def total(value: Column) -> Column:
+        return F.round(F.coalesce(F.sum(value), F.lit(0.0)), 2)
+
+    return each.groupBy("system", F.coalesce(F.try_element_at(names, code), code).alias("currency")).agg(
+        total(F.col("before")).alias("previous"),
+        total(F.when(gone & due, F.col("before"))).alias("matured"),
+        total(F.when(gone & ~due, F.col("before"))).alias("departed"),
+        total(F.when(new, F.col("now"))).alias("added"),
+        F.round(F.max(F.when(new, F.col("now"))), 2).alias("largest_added"),
+        total(F.when(F.col("was") & F.col("is_now"), F.col("now") - F.col("before"))).alias("changed"),
+        total(F.col("now")).alias("current"))
+
+
+EMPTY_TEXTS = ["", "nan", "none", "null"]
+BILLING_DAYS = [5, 10, 15, 20, 25, 28, 30]
+CLASS_CURRENCIES = ["CLP", "CLF", "USD"]
+
+
+def _offences(rule: str, rows: DataFrame, value: Column, samples: int) -> DataFrame:
+    """One row for a rule: how many rows break it, with a few of their values."""
+    kept = rows.select(value.cast("string").alias("v"))
+    some = kept.limit(samples).agg(F.collect_list("v").alias("samples"))
+    return kept.agg(F.count(F.lit(1)).alias("count")).join(some).select(F.lit(rule).alias("rule"), "count", "samples")
+
+
+def model_input_checks(installments: DataFrame, cards: DataFrame, product_balances: DataFrame, decay: DataFrame,
+                       classes: DataFrame, as_of, decayed: Sequence[str], empty_columns: Sequence[str] = ("remarks",),
+                       samples: int = 5) -> DataFrame:
+    """Counts of what would stop a model, one row per rule.
+
+    ``installments`` and ``cards`` hold the rows of ``as_of``; ``product_balances`` has
+    ``product, B`` of the deposit products found, ``decay`` their ``PRODUCTO`` rates and
+    ``classes`` the instrument classes.
+    """
+    spark = installments.sparkSession
+    texts = installments.select(F.explode(F.array(*empty_columns)).alias("v")).where(
+        F.col("v").isNotNull() & ~F.lower(strip_ws(F.col("v"))).isin(EMPTY_TEXTS))
+    found = product_balances.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("product").startswith("DAP")).alias("term"), F.count_if(F.col("B") > 0).alias("positive"))
+    flags = found.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), (F.col(c) == 0).cast("long").alias("count"), F.array().cast("array<string>").alias("samples"))
+        for rule, c in [("no_deposits", "n"), ("no_term_deposits", "term"), ("no_positive_balance", "positive")]])).alias("r")).select("r.*")
+    wanted = spark.createDataFrame([(p,) for p in decayed], "product string")
+    undecayed = wanted.join(decay, F.col("product") == F.col("PRODUCTO"), "left_anti")
+    day = F.dayofmonth("due_date")
+    other_days = [F.dayofmonth(F.date_add(F.lit(as_of), n)) for n in (1, 20)]
+    odd_day = cards.where(~day.isin(BILLING_DAYS) & (day != other_days[0]) & (day != other_days[1]))
+    blank = F.exists(F.array(*[F.coalesce(F.col(c), F.lit("")) for c in classes.columns]), lambda x: F.trim(x) == "")
+    shared = [F.col(c).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(c)) > 1) for c in ("CLASE", "SUFIJO")]
+    repeated = classes.withColumn("_shared", shared[0] | shared[1]).where("_shared")
+    text = F.to_json(F.struct(*classes.columns))
+    rules = [
+        _offences("must_be_empty", texts, F.col("v"), samples), flags,
+        _offences("missing_decay", undecayed, F.col("product"), samples),
+        _offences("billing_day", odd_day, F.col("due_date"), samples),
+        _offences("bad_class", classes.where(blank | ~F.col("MONEDA").isin(CLASS_CURRENCIES)), text, samples),
+        _offences("repeated_class", repeated, text, samples),
+    ]
+    return reduce(DataFrame.unionByName, rules)

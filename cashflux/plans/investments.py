@@ -335,6 +335,39 @@ def liquidate(openings: DataFrame, curve: DataFrame, limits: DataFrame, ladder:
     return day0.unionByName(steps).withColumnRenamed("sale", "amount")
 
 
+def capacity(openings: DataFrame, curve: DataFrame, limits: DataFrame, ladder: DataFrame,
+             horizons: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """What each class has sold, lost to haircuts and received from repos by each horizon, and what remains.
+
+    The inputs are those of :func:`liquidate`.  Every day first loses value to the rise
+    of the haircut, then sells up to the daily limit on working days, then takes in
+    repos that fall due.  Nothing else moves the balance, so the amounts add up.
+    """
+    inflows = ladder.select("as_of", "class", F.col("repo_days").alias("day"), F.col("amount").alias("repo"))
+    grid = openings.select("as_of", "class", F.explode(F.sequence(F.lit(1), F.lit(max(horizons)))).alias("day"))
+    zero = F.lit(0.0)
+    days = (grid.join(curve, ["as_of", "class", "day"], "left").join(inflows, ["as_of", "class", "day"], "left")
+            .join(F.broadcast(limits.select("as_of", "class", "daily_limit")), ["as_of", "class"], "left")
+            .withColumn("most", F.when(iso_weekday(F.col("as_of"), F.col("day")) > 5, zero).otherwise(F.coalesce("daily_limit", zero)))
+            .groupBy("as_of", "class").agg(F.array_sort(F.collect_list(F.struct(
+                "day", F.coalesce("haircut", zero).alias("haircut"), F.coalesce("repo", zero).alias("repo"), "most"))).alias("days")))
+    start = F.struct(F.col("opening").alias("balance"), zero.alias("haircut"), zero.alias("sold"), zero.alias("lost"), zero.alias("inflow"))
+
+    def step(s, d):
+        loss = F.greatest(zero, s["balance"] * (F.exp(d["haircut"]) - F.exp(s["haircut"])))
+        sale = F.least(d["most"], F.greatest(zero, s["balance"] - loss))
+        inflow = d["repo"] * F.exp(-d["haircut"])
+        return F.struct((s["balance"] - loss - sale + inflow).alias("balance"), d["haircut"].alias("haircut"),
+                        (s["sold"] + sale).alias("sold"), (s["lost"] + loss).alias("lost"), (s["inflow"] + inflow).alias("inflow"))
+
+    upto = days.join(openings, ["as_of", "class"]).withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
+    end = F.aggregate(F.filter("days", lambda d: d["day"] <= F.col("horizon")), start, step)
+    return upto.withColumn("end", end).select(
+        "as_of", "class", "horizon", "opening", F.col("end.sold").alias("sold"), F.col("end.lost").alias("lost"),
+        F.col("end.inflow").alias("repo_inflow"),
+        F.when(F.abs("end.balance") < 0.01, zero).otherwise(F.col("end.balance")).alias("remaining"))
+
+
 def openings(weights: DataFrame) -> DataFrame:
     """Opening balance per (as_of, class): its whole available value."""
     return weights.groupBy("as_of", "class").agg(F.sum("value").alias("opening"))

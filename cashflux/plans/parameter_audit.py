@@ -71,3 +71,13 @@ def parameter_diff(cells: DataFrame, a, b) -> DataFrame:
             .when(changed, F.lit("changed")))
     return g.select("model", "sheet", "row_no", "col_no", kind.alias("kind"), "old_value", "new_value").where(
         F.col("kind").isNotNull())
+
+
+def row_changes(rows: DataFrame, a, b) -> DataFrame:
+    """How often each different row of a sheet stands in the versions ``a`` and ``b``, and how many have no partner."""
+    v = F.col("version_date")
+    has_row = F.col("row").isNotNull()
+    counts = rows.where(v.isin(a, b)).groupBy("model", "sheet", "row").agg(
+        F.count_if(has_row & (v == F.lit(a))).alias("rows_a"), F.count_if(has_row & (v == F.lit(b))).alias("rows_b"))
+    return counts.select("*", F.greatest(F.col("rows_a") - F.col("rows_b"), F.lit(0)).alias("removed"),
+                         F.greatest(F.col("rows_b") - F.col("rows_a"), F.lit(0)).alias("added"))

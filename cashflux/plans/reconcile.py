@@ -173,3 +173,24 @@ def reconcile_summary(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return out.select("model", *[F.coalesce(F.col(c).cast("long"), z).alias(c) for c in
                                  ["left_rows", "right_rows", "left_dups", "right_dups", "left_only", "right_only",
                                   "mismatches"]])
+
+
+def slice_totals(history: DataFrame, legacy: DataFrame, added: DataFrame) -> DataFrame:
+    """Rows and principal of every (model, as_of) of ``history``, beside those of the legacy output.
+
+    ``added`` names the slices that came from the legacy output.
+    """
+    keys = ["model", "as_of"]
+    both = (history.select(*keys, "principal", F.lit(True).alias("_own"))
+            .unionByName(legacy.select(*keys, "principal", F.lit(False).alias("_own"))))
+
+    def total(side):
+        return F.round(F.coalesce(F.sum(F.when(side, F.col("principal"))), F.lit(0.0)), 2)
+
+    own = F.col("_own")
+    sums = both.groupBy(*keys).agg(
+        F.count_if(own).alias("rows"), total(own).alias("principal"), F.count_if(~own).alias("legacy_rows"),
+        total(~own).alias("legacy_principal")).where("rows > 0")
+    source = F.when(F.col("_added"), F.lit("legacy")).otherwise(F.lit("history"))
+    return sums.join(added.withColumn("_added", F.lit(True)), keys, "left").select(
+        *keys, source.alias("source"), "rows", "principal", "legacy_rows", "legacy_principal")

@@ -9,17 +9,22 @@ failures are counted per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashflux.functions.parsing import (
     amount_parse_failed,
+    blank_to_null,
     date_parse_failed,
     parse_amount,
+    parse_integer,
     parse_yyyymmdd,
     strip_ws,
 )
+from cashflux.sources.history import exists
+from cashflux.sources.text_files import file_name, read_text
 
 INSTALLMENT_TEXT = ["file_name", "system", "product", "subproduct", "purpose", "currency_code", "remarks"]
 INSTALLMENT_AMOUNTS = ["principal", "interest"]
@@ -29,19 +34,38 @@ CLEAN_INSTALLMENT_COLUMNS = [
 ]
 
 
-def read_extract(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read dated ``;`` text extracts with a header, every column as text.
+class ExtractError(ValueError):
+    """An extract file is absent or lacks a required column."""
 
-    The file name is kept from the scan's metadata so dated files stay traceable.
+
+def read_extracts(spark: SparkSession, folder: str, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Read ``;`` text files by header name, every column as text, with the ``file_name`` of each row.
+
+    Columns may stand in another order in each file.  Files with the same header are
+    read in one scan.
     """
-    df = (
-        spark.read.option("sep", ";").option("header", True).option("inferSchema", False)
-        .option("encoding", "UTF-8").csv(path)
-    )
-    df = df.withColumn("file_name", F.col("_metadata.file_name"))
-    if columns:
-        df = df.select(*columns, "file_name")
-    return df
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for name in names:
+        path = f"{folder}/{name}"
+        if not exists(spark, path):
+            raise ExtractError(f"extract file {name} is absent")
+        header = tuple(read_text(spark, path, sep=";").columns)
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise ExtractError(f"extract file {name} lacks the columns {missing}")
+        by_header.setdefault(header, []).append(path)
+    if not by_header:
+        raise ExtractError(f"no extract file is expected in {folder}")
+    return reduce(DataFrame.unionByName, [read_text(spark, paths, sep=";").select(file_name().alias("file_name"), *columns)
+                                          for paths in by_header.values()])
+
+
+def read_installment_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Typed installments from the extract's text files, one row per written row; blank text is null."""
+    raw = read_extracts(spark, folder, names, [c for c in CLEAN_INSTALLMENT_COLUMNS if c != "file_name"])
+    numbers = {c: parse_integer(F.col(c)) for c in ["customer_id", "operation_id", "installment_no"]}
+    typed = clean_installments(raw.withColumns({"as_of": parse_yyyymmdd(F.col("as_of")), **numbers}))
+    return typed.withColumns({c: blank_to_null(F.col(c)) for c in INSTALLMENT_TEXT})
 
 
 def clean_installments(raw: DataFrame) -> DataFrame:

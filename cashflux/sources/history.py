@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashflux.session import written
+
 HISTORY_KEYS = ["model", "as_of"]
 
 
@@ -120,9 +122,9 @@ def replace_slices(new_rows: DataFrame, history_path: str, backup_path: str) ->
         backup = os.path.join(backup_path, f"backup-{uuid.uuid4().hex[:10]}")
         old.write.mode("overwrite").partitionBy(*HISTORY_KEYS).parquet(backup)
         expected = old.count()
-        written = spark.read.parquet(backup).count() if expected else 0
-        if written != expected:
-            raise BackupError(f"backup holds {written} rows, expected {expected}")
+        held = spark.read.parquet(backup).count() if expected else 0
+        if held != expected:
+            raise BackupError(f"backup holds {held} rows, expected {expected}")
     except BackupError:
         raise
     except Exception as exc:
@@ -166,3 +168,24 @@ def export_csv(df: DataFrame, path: str, encoding: str = "UTF-8", sep: str = ","
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", encoding).option("emptyValue", "").csv(path))
     return path
+
+
+def add_missing_slices(rows: DataFrame, history_path: str, aside_path: str) -> DataFrame:
+    """Append the (model, as_of) slices of ``rows`` that the history lacks, each whole; returns their keys.
+
+    Columns that ``rows`` lack are null.  Rows without a model or date belong to no
+    slice: they are written to ``aside_path``.
+    """
+    spark = rows.sparkSession
+    history = read_history(spark, history_path)
+    placed = F.col("model").isNotNull() & F.col("as_of").isNotNull()
+    rows.where(~placed).write.mode("overwrite").parquet(aside_path)
+    lacking = rows.where(placed).select(*HISTORY_KEYS).distinct().join(
+        history.select(*HISTORY_KEYS).distinct(), HISTORY_KEYS, "left_anti")
+    added = written(lacking, "added-slices")
+    full = rows.withColumn("loaded_at", F.date_trunc("minute", F.current_timestamp()))
+    typed = [(F.col(f.name) if f.name in full.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+             for f in history.schema]
+    new = full.where(placed).join(added, HISTORY_KEYS, "left_semi").select(*typed)
+    new.write.mode("append").partitionBy(*HISTORY_KEYS).parquet(history_path)
+    return added

@@ -106,3 +106,23 @@ def cells_of(cells: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def num(c: str) -> Column:
     return F.col(c).cast("double")
+
+
+def sheet_rows(docs: DataFrame) -> DataFrame:
+    """``(model, version_date, sheet, row)`` per data row, the row as sorted text of its named values.
+
+    Equal rows have equal text, whatever the order of columns: numbers are rounded to
+    6 decimals and differ from text.  A sheet without data has one null row.
+    """
+    doc = F.parse_json(F.regexp_replace("content", _BARE_NAN, "$1null"))
+    sheets = docs.select("model", "version_date", F.explode(F.try_variant_get(doc, "$.hojas", "map<string, variant>")).alias("sheet", "body"))
+    rows = sheets.select(
+        "model", "version_date", "sheet", F.try_variant_get("body", "$.columns", "array<string>").alias("columns"),
+        F.explode_outer(F.try_variant_get("body", "$.data", "array<array<variant>>")).alias("cells"))
+
+    def value(cell: Column) -> Column:
+        number = F.round(F.try_variant_get(cell, "$", "double"), 6) + F.lit(0.0)
+        return F.when(F.schema_of_variant(cell).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), number.cast("string")).otherwise(F.to_json(cell))
+
+    named = F.zip_with("columns", "cells", lambda name, cell: F.to_json(F.array(name, F.coalesce(value(cell), F.lit("null")))))
+    return rows.select("model", "version_date", "sheet", F.array_join(F.array_sort(named), ",").alias("row"))
