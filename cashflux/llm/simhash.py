@@ -140,11 +140,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Of repeated rows one stays.  Rows without a ``doc_id`` are dropped if a document
     with an id is near them, and otherwise only as exact copies of each other.
     """
-    ids = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").groupBy("doc_id").count()
-    kept = written(ids.select(F.col("doc_id").alias("_kept"), (F.col("count") > 1).alias("_repeats")), "kept")
-    same = F.col("doc_id") == F.col("_kept")
-    # only texts whose id repeats have to meet each other
-    once = docs.join(kept.where("not _repeats"), same, "left_semi")
-    repeated = docs.join(kept.where("_repeats"), same, "left_semi").dropDuplicates(["doc_id"])
-    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
-    return once.unionByName(repeated).unionByName(unnamed)
+    kept = (
+        near_duplicates(docs, shingle_words, max_bits)
+        .where("doc_id = component_id")
+        .select(F.col("doc_id").alias("_kept"))
+        .distinct()
+    )
+    # the kept ids grow with the documents, so they are never broadcast; texts move once, for both steps
+    ids = written(kept, "kept").hint("merge")
+    named = docs.where("doc_id is not null").join(ids, F.col("doc_id") == F.col("_kept"), "left_semi")
+    unnamed = docs.where("doc_id is null")
+    return named.dropDuplicates(["doc_id"]).unionByName(unnamed.dropDuplicates(["text"]))
