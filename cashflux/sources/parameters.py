@@ -116,9 +116,11 @@ def sheet_rows(docs: DataFrame) -> DataFrame:
     """
     doc = F.parse_json(F.regexp_replace("content", _BARE_NAN, "$1null"))
     sheets = docs.select("model", "version_date", F.explode(F.try_variant_get(doc, "$.hojas", "map<string, variant>")).alias("sheet", "body"))
-    rows = sheets.select(
+    # the sheet is taken apart first, so that its rows don't each carry the whole of it
+    parts = sheets.select(
         "model", "version_date", "sheet", F.try_variant_get("body", "$.columns", "array<string>").alias("columns"),
-        F.explode_outer(F.try_variant_get("body", "$.data", "array<array<variant>>")).alias("cells"))
+        F.try_variant_get("body", "$.data", "array<array<variant>>").alias("data"))
+    rows = parts.select("model", "version_date", "sheet", "columns", F.explode_outer("data").alias("cells"))
 
     def value(cell: Column) -> Column:
         number = F.round(F.try_variant_get(cell, "$", "double"), 6) + F.lit(0.0)
