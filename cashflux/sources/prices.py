@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashflux.session import written
 from cashflux.sources.history import exists
 
 MEASURES = ["term_1", "term_2", "rate_bid", "rate_mid", "rate_offer", "price_bid", "price_mid", "price_offer"]
@@ -50,15 +50,15 @@ def date_fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("fingerprint", fingerprint_text())
 
 
-def plan_merge(batch: DataFrame, store: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def plan_merge(files: DataFrame, store: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Which file each date keeps, and the audit of changes.
 
+    ``files`` holds the fingerprint of every date in every batch file to apply.
     Returns ``(winners, audit)``: ``winners`` has ``price_date, file_name`` for
     dates whose stored rows change; ``audit`` one row per inserted or replaced
     date and file with old and new count and fingerprint.
     """
-    files = date_fingerprints(valid_rows(batch), ["price_date", "file_name"]).select(
-        "price_date", "file_name", "rows", "fingerprint", F.lit(1).alias("_src"))
+    files = files.select("price_date", "file_name", "rows", "fingerprint", F.lit(1).alias("_src"))
     seq = files
     if store is not None:
         current = date_fingerprints(store, ["price_date"]).select(
@@ -69,12 +69,6 @@ def plan_merge(batch: DataFrame, store: DataFrame | None) -> tuple[DataFrame, Da
            .withColumn("_prev_rows", F.lag("rows").over(w))
            .withColumn("_start", F.col("_prev_fp").isNull() | (F.col("_prev_fp") != F.col("fingerprint"))))
     starts = seq.where(F.col("_start"))
-    # A date whose last change brings it back to the fingerprint it already has
-    # in the store is left alone, so applying the same batches again is a no-op.
-    w_date = Window.partitionBy("price_date")
-    net = (starts.withColumn("_stored_fp", F.max(F.when(F.col("_src") == 0, F.col("fingerprint"))).over(w_date))
-           .withColumn("_final_fp", F.max_by("fingerprint", F.struct("_src", "file_name")).over(w_date)))
-    starts = net.where(F.col("_stored_fp").isNull() | (F.col("_stored_fp") != F.col("_final_fp")))
     audit = starts.where(F.col("_src") == 1).select(
         "price_date", "file_name",
         F.when(F.col("_prev_fp").isNull(), F.lit("inserted")).otherwise(F.lit("replaced")).alias("action"),
@@ -86,30 +80,34 @@ def plan_merge(batch: DataFrame, store: DataFrame | None) -> tuple[DataFrame, Da
     return winners, audit
 
 
-def merge_prices(batch: DataFrame, store_path: str, audit_path: str) -> DataFrame:
+def merge_prices(batch: DataFrame, store_path: str, audit_path: str, rebuild: bool = False) -> DataFrame:
     """Apply batch files (grouped by ``file_name``, in name order) to the store at ``store_path``.
 
     Only changed dates are overwritten (dynamic partition overwrite of
     ``price_date``); one audit row per inserted or replaced date is appended.
-    The change set is materialised before the store it was computed from is
-    overwritten.  Returns the store as it is afterwards.
+    What was applied is remembered beside the audit, so the same files can come again
+    and change nothing, while a file sent again with other prices counts as new.
+    ``rebuild`` starts from an empty store and replaces the one at ``store_path``.
+    Returns the store as it is afterwards.
     """
     spark = batch.sparkSession
-    store = read_store(spark, store_path) if exists(spark, store_path) else None
+    applied_path = audit_path.rstrip("/") + "_files"
     batch = batch.select(*STORE_COLUMNS)
-    winners, audit = plan_merge(batch, store)
-    changed = valid_rows(batch).join(F.broadcast(winners), ["price_date", "file_name"], "left_semi")
-    staging = store_path.rstrip("/") + f"_staging-{uuid.uuid4().hex[:10]}"
-    changed.write.mode("overwrite").partitionBy("price_date").parquet(staging)
-    audit_rows = audit.withColumn("recorded_at", F.current_timestamp())
-    audit_staging = staging + "-audit"
-    audit_rows.write.mode("overwrite").parquet(audit_staging)
-    staged_schema = changed.select(*[c for c in STORE_COLUMNS if c != "price_date"], "price_date").schema
-    staged = spark.read.schema(staged_schema).parquet(staging)
-    if staged.limit(1).count() > 0:
-        (staged.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    files = date_fingerprints(valid_rows(batch), ["price_date", "file_name"])
+    if not rebuild and exists(spark, applied_path):
+        files = files.join(spark.read.parquet(applied_path), ["price_date", "file_name", "fingerprint"], "left_anti")
+    files = written(files, "price-fingerprints")
+    store = read_store(spark, store_path) if not rebuild and exists(spark, store_path) else None
+    winners, audit = plan_merge(files, store)
+    # both are written before the store that they were computed from changes
+    winners, audit = written(winners, "price-winners"), written(audit, "price-audit")
+    if rebuild or not winners.isEmpty():
+        changed = valid_rows(batch).join(winners, ["price_date", "file_name"], "left_semi").select(*STORE_COLUMNS)
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "static" if rebuild else "dynamic")
          .partitionBy("price_date").parquet(store_path))
-    spark.read.schema(audit_rows.schema).parquet(audit_staging).write.mode("append").parquet(audit_path)
+    mode = "overwrite" if rebuild else "append"
+    audit.withColumn("recorded_at", F.current_timestamp()).write.mode(mode).parquet(audit_path)
+    files.select("price_date", "file_name", "fingerprint").write.mode(mode).parquet(applied_path)
     return read_store(spark, store_path)
 
 

@@ -24,12 +24,14 @@ PRICE_SCHEMA = StructType(
 
 
 def ingest_prices(spark: SparkSession, landing_dir: str, store_path: str, audit_path: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, force: bool = False) -> DataFrame:
     """Merge every unseen file of ``landing_dir`` into the store and return the store.
 
-    Runs with ``availableNow`` so it processes what has arrived and stops.  To
-    reprocess everything, call it with a new checkpoint and a new store path.
+    Runs with ``availableNow`` so it processes what has arrived and stops.  ``force``
+    applies every file that has arrived to an empty store, which replaces the old one.
     """
+    if force:
+        return merge_prices(spark.read.schema(PRICE_SCHEMA).parquet(landing_dir), store_path, audit_path, rebuild=True)
     reader = spark.readStream.schema(PRICE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
