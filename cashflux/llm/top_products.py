@@ -31,6 +31,8 @@ QUERIES_PER_TASK = 1 << 11
 FIRST_CANDIDATES = 2048
 #: Least cosine from which on one coordinate prunes better than the length.
 NARROW = 0.9
+#: Share by which the least cosine is lowered against rounding.
+SLACK = 1e-9
 SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -53,7 +55,8 @@ def search_bucket(queries: np.ndarray, thresholds: np.ndarray, query_ids: np.nda
     x, ids, lengths = x[order], ids[order], lengths[order]
     query_lengths = np.linalg.norm(queries, axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        least = thresholds / (query_lengths * lengths[0])
+        # lowered, so that a query's copies stay in reach where they are the longest vectors
+        least = thresholds / (query_lengths * lengths[0]) * (1 - SLACK)
         units = np.nan_to_num(x / lengths[:, None])
     narrow = np.flatnonzero((least > NARROW) & (least <= 1))
     out: list[tuple] = []

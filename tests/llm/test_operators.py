@@ -170,6 +170,13 @@ def test_top_products_match_all_products(spark):
     assert top_products.top_products(table.limit(0)).count() == 0
 
 
+def test_top_products_find_copies_that_are_the_longest_vectors(spark):
+    # the squared length is 3, whose root times itself rounds to less than 3
+    rows = [(i, [1 / 256] * 3) for i in range(6)] + [(i, [1 / 256, 0.0, 0.0]) for i in range(6, 12)]
+    got = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(tuple(r) for r in got) == [(0, i, i, 3) for i in range(1, 6)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     big, small = "<p>é</p>" * 300, "<p>x</p>"
     rows = [(1, "http://a/1", big), (2, None, big), (3, "http://a/3", small), (4, "http://a/4", small), (5, "u", None), (7, "u", big + "!")]
