@@ -14,6 +14,7 @@ import functools
 import hashlib
 import html as references
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -39,6 +40,10 @@ ASIDE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related reply replies search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words of ``ASIDE_WORDS`` for parts that readers write, which may outgrow the article.
+TALK_WORDS = frozenset("comment comments disqus replies reply".split())
+#: What a class says about a layout: has-sidebar and no-comments name neither.
+STATE = re.compile(r"(?<![a-z])(?:has|no|with|without)[^a-z\s]\S*")
 MAIN = frozenset("article main".split())
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 #: Elements that end when the next of the same kind begins.
@@ -53,15 +58,15 @@ GROUP = 4
 SHARED_PAGES = 3
 #: Share of words in links from which on a slot counts as a menu.
 LINKED = 0.6
+#: An element that is named like an aside is the layout if it holds so many times the words that stand free.
+LAYOUT_TIMES = 10
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text: its path, whether it stands aside or in the main part, and its words within links."""
+    """A run of text: its path, and its words within links."""
 
     path: str
-    aside: bool
-    main: bool
     text: str
     words: int
     linked: int
@@ -71,32 +76,43 @@ class Block:
 class _Element:
     name: str
     path: str
-    aside: bool
-    main: bool
     hidden: bool
 
 
 @functools.lru_cache(maxsize=4096)
-def _marks(name: str, attributes: str) -> tuple[str, bool, bool]:
-    """Label of an element, and whether its name, class, id or role says main part or aside."""
+def _label(name: str, attributes: str) -> str:
+    """Name of an element with the words of its class, id and role."""
     named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    words = set(re.split(r"[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", named).lower()))
-    label = name + "".join(f".{x}" for x in sorted(words) if x)
-    return label, name in MAIN or bool(words & MAIN_WORDS), bool(words & ASIDE_WORDS) and name not in MAIN and name != "body"
+    words = set(re.split(r"[^a-z]+", STATE.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", named).lower())))
+    return name + "".join(f".{x}" for x in sorted(words) if x)
 
 
 def _opened(name: str, attributes: str, above: _Element) -> _Element:
-    label, main, named_aside = _marks(name, attributes if "=" in attributes else "")
-    # the heading of an article belongs to it, that of the page does not
-    aside = above.aside or named_aside or (name in ASIDE and not (name == "header" and above.main))
-    return _Element(name, f"{above.path}/{label}", aside, above.main or main, above.hidden or name in HIDDEN)
+    return _Element(name, f"{above.path}/{_label(name, attributes if '=' in attributes else '')}", above.hidden or name in HIDDEN)
+
+
+def _standing(path: str, layout: set[str]) -> tuple[str, bool]:
+    """The outermost element that puts a path aside, empty if none does, and whether the path is in a main part.
+
+    Elements in ``layout`` put nothing aside, whatever their names.
+    """
+    at, aside, main = "", "", False
+    for label in path.split("/")[1:]:
+        at += f"/{label}"
+        name, *words = label.split(".")
+        # the heading of an article belongs to it, that of the page does not
+        named = name in ASIDE and not (name == "header" and main)
+        if not aside and at not in layout and (named or (name not in MAIN | {"html", "body"} and not ASIDE_WORDS.isdisjoint(words))):
+            aside = at
+        main = main or name in MAIN or not MAIN_WORDS.isdisjoint(words)
+    return aside, main
 
 
 def blocks_of(page: str | None) -> list[Block]:
     """All text blocks of a page in order, with references decoded and white space made single."""
     source = page or ""
     lowered = None
-    stack = [_Element("", "", False, False, False)]
+    stack = [_Element("", "", False)]
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
@@ -108,7 +124,7 @@ def blocks_of(page: str | None) -> list[Block]:
         words = references.unescape("".join(parts)).split()
         if words:
             top = stack[-1]
-            out.append(Block(top.path, top.aside, top.main, " ".join(words), len(words), len("".join(linked).split())))
+            out.append(Block(top.path, " ".join(words), len(words), len("".join(linked).split())))
         parts.clear()
         linked.clear()
 
@@ -167,8 +183,6 @@ class Part:
     pages: int = 1
     words: int = 0
     linked: int = 0
-    aside: bool = False
-    main: bool = False
 
 
 @dataclass
@@ -194,6 +208,34 @@ class Wrapper:
                     out.append(part)
         return Wrapper(out, self.pages + other.pages)
 
+    def layout(self) -> set[str]:
+        """Elements that are named like an aside, yet hold the page.
+
+        Such an element has a ``main`` element in it, or next to no text stands free
+        of asides and it has an ``article`` or most of the words.
+        """
+        found: set[str] = set()
+        texts = [p for p in self.parts if p.linked <= LINKED * p.words]
+        while True:
+            free, held, inner = 0, Counter(), defaultdict(set)
+            for part in texts:
+                asides = [_standing(path, found)[0] for path in part.paths]
+                if all(asides):
+                    held[asides[0]] += part.words
+                    inner[asides[0]].update(label.split(".")[0] for label in part.paths[0][len(asides[0]) :].split("/"))
+                else:
+                    free += part.words
+            for path, words in held.most_common():
+                name, *marks = path.rpartition("/")[2].split(".")
+                if name in ASIDE - {"form"}:
+                    continue
+                alone = words >= LAYOUT_TIMES * free and TALK_WORDS.isdisjoint(marks)
+                if "main" in inner[path] or (alone and ("article" in inner[path] or 2 * words > free + held.total())):
+                    found.add(path)
+                    break
+            else:
+                return found
+
     def article(self) -> tuple[list[str], list[str]]:
         """Paths of the blocks that carry the article, and template texts to leave out.
 
@@ -201,8 +243,11 @@ class Wrapper:
         the host marks its main part, only slots in it count; else those under the
         element that holds most of the words.
         """
-        open_parts = [p for p in self.parts if not p.aside and p.linked <= LINKED * p.words]
-        chosen = [p for p in open_parts if p.main]
+        layout = self.layout()
+        standing = {path: _standing(path, layout) for p in self.parts for path in p.paths}
+        free = {path for path, (aside, _) in standing.items() if not aside}
+        open_parts = [p for p in self.parts if not free.isdisjoint(p.paths) and p.linked <= LINKED * p.words]
+        chosen = [p for p in open_parts if any(path in free and standing[path][1] for path in p.paths)]
         if not chosen and open_parts:
             weights: dict[str, int] = {}
             for part in open_parts:
@@ -213,13 +258,13 @@ class Wrapper:
         # without a slot among them, the pages are copies of one article
         shared = self.pages >= SHARED_PAGES and any(p.text is None for p in chosen)
         template = {p.text for p in chosen if shared and p.text is not None and not p.optional}
-        return sorted({path for p in chosen for path in p.paths}), sorted(template)
+        return sorted({path for p in chosen for path in p.paths if path in free}), sorted(template)
 
 
 def _joined(x: Part, y: Part) -> Part:
     return Part(
         x.paths, x.repeats or y.repeats, x.optional or y.optional, x.text if x.text == y.text else None,
-        x.pages + y.pages, x.words + y.words, x.linked + y.linked, x.aside, x.main,
+        x.pages + y.pages, x.words + y.words, x.linked + y.linked,
     )
 
 
@@ -243,19 +288,19 @@ def wrapper_of(blocks: list[Block]) -> Wrapper:
         text = run[0].text if len(run) == 1 else "\n" + hashlib.sha1("\n".join(b.text for b in run).encode()).hexdigest()
         words, linked = sum(b.words for b in run), sum(b.linked for b in run)
         paths = tuple(b.path for b in run[:unit])
-        parts.append(Part(paths, times > 1, text=text, words=words, linked=linked, aside=run[0].aside, main=run[0].main))
+        parts.append(Part(paths, times > 1, text=text, words=words, linked=linked))
     return Wrapper(parts, 1)
 
 
 def _pack(wrapper: Wrapper) -> list[tuple]:
-    return [(list(p.paths), p.repeats, p.optional, p.text, p.pages, p.words, p.linked, p.aside, p.main) for p in wrapper.parts]
+    return [(list(p.paths), p.repeats, p.optional, p.text, p.pages, p.words, p.linked) for p in wrapper.parts]
 
 
 def _unpack(parts: Iterable, pages: int) -> Wrapper:
-    return Wrapper([Part(tuple(p["paths"]), *(p[k] for k in ("repeats", "optional", "text", "pages", "words", "linked", "aside", "main"))) for p in parts], pages)
+    return Wrapper([Part(tuple(p["paths"]), *(p[k] for k in ("repeats", "optional", "text", "pages", "words", "linked"))) for p in parts], pages)
 
 
-PART = "struct<paths:array<string>,repeats:boolean,optional:boolean,text:string,pages:long,words:long,linked:long,aside:boolean,main:boolean>"
+PART = "struct<paths:array<string>,repeats:boolean,optional:boolean,text:string,pages:long,words:long,linked:long>"
 
 
 def host_of(url: str) -> Column:

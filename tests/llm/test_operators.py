@@ -203,6 +203,31 @@ def test_wrappers_keep_the_article_alone(spark):
     assert got[8] == "" and got[9] == "Only text"
 
 
+def article_of(*pages):
+    """Text of the last of a host's pages."""
+    whole = wrappers.Wrapper()
+    for page in pages:
+        whole = whole.align(wrappers.wrapper_of(wrappers.blocks_of(page)))
+    paths, template = whole.article()
+    return [b.text for b in wrappers.blocks_of(pages[-1]) if b.path in paths and b.text not in template]
+
+
+@pytest.mark.parametrize("opening", ["div class='content has-sidebar'", "div id=page class=no-sidebar", "div class='header-fixed share'", "form id=menu"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_layout_elements_put_no_article_aside(opening, inner):
+    pages = [
+        f"<body><nav><p>Start here</nav><{opening}><{inner}><h1>Title {i}</h1><p>{'Some words ' * 20}{i}</{inner}>"
+        f"<div class=sidebar><p>Other news {i}</div></{opening.split()[0]}><footer>About us</footer></body>"
+        for i in range(2)
+    ]
+    assert article_of(*pages) == ["Title 1", "Some words " * 20 + "1"]
+
+
+def test_long_comments_stay_aside():
+    comments = "<article class=comment-body><p>I think so too</article>" * 90
+    assert article_of(f"<div class=text><p>A short note</div><div class=comments>{comments}</div>") == ["A short note"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root, odd, none):
     folder = os.path.join(data_root, "sf0.001")
     for name, stage in corpus_pipeline.STAGES:
