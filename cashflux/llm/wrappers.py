@@ -4,8 +4,8 @@ A page is a stream of text blocks, each with the path of its elements.  Neighbou
 blocks that repeat fold into a repeated group.  Aligning the streams of a host's pages
 one after another gives its wrapper, a regular expression without alternatives: a part
 that some pages lack becomes optional, and a text that differs becomes a slot, while
-one that all pages share stays part of the template.  The slots that carry the article
-are chosen per host; the rest is menus, notices and the like.
+one that all pages share stays as it is.  The parts that carry the article are chosen
+per host; the rest is menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Repeated groups of up to so many blocks are folded.
 GROUP = 4
-#: Pages of a host from which on a text that they all share counts as template.
+#: Pages of a host without a marked main part from which on a text that they all share counts as template.
 SHARED_PAGES = 3
 #: Share of words in links from which on a slot counts as a menu.
 LINKED = 0.6
@@ -239,26 +239,28 @@ class Wrapper:
     def article(self) -> tuple[list[str], list[str]]:
         """Paths of the blocks that carry the article, and template texts to leave out.
 
-        The article is in slots that do not stand aside and are not mostly links.  If
-        the host marks its main part, only slots in it count; else those under the
-        element that holds most of the words.
+        The article is in parts that do not stand aside and are not mostly links.  If
+        the host marks its main part, all parts in it count; else those under the
+        element that holds most of the words, less the texts that different articles share.
         """
         layout = self.layout()
         standing = {path: _standing(path, layout) for p in self.parts for path in p.paths}
         free = {path for path, (aside, _) in standing.items() if not aside}
         open_parts = [p for p in self.parts if not free.isdisjoint(p.paths) and p.linked <= LINKED * p.words]
-        chosen = [p for p in open_parts if any(path in free and standing[path][1] for path in p.paths)]
-        if not chosen and open_parts:
+        marked = [p for p in open_parts if any(path in free and standing[path][1] for path in p.paths)]
+        chosen = marked
+        if not marked and open_parts:
             weights: dict[str, int] = {}
             for part in open_parts:
                 above = part.paths[0].rpartition("/")[0]
                 weights[above] = weights.get(above, 0) + part.words
             best = max(weights, key=lambda path: (weights[path], path))
             chosen = [p for p in open_parts if p.paths[0].startswith(best)]
-        # without a slot among them, the pages are copies of one article
-        shared = self.pages >= SHARED_PAGES and any(p.text is None for p in chosen)
-        template = {p.text for p in chosen if shared and p.text is not None and not p.optional}
-        return sorted({path for p in chosen for path in p.paths if path in free}), sorted(template)
+        shared = [p for p in chosen if p.text is not None and not p.optional]
+        # a marked main part is all article, and pages that share most of their words are versions of one
+        if marked or self.pages < SHARED_PAGES or 2 * sum(p.words for p in shared) >= sum(p.words for p in chosen):
+            shared = []
+        return sorted({path for p in chosen for path in p.paths if path in free}), sorted({p.text for p in shared})
 
 
 def _joined(x: Part, y: Part) -> Part:

@@ -228,6 +228,20 @@ def test_long_comments_stay_aside():
     assert article_of(f"<div class=text><p>A short note</div><div class=comments>{comments}</div>") == ["A short note"]
 
 
+@pytest.mark.parametrize("n", [2, 3, 5])
+def test_texts_that_articles_share_stay(n):
+    shared = "<h1>Terms of use</h1><p>The same long text in every version of it</p><h2>Summary</h2>"
+    want = ["Terms of use", "The same long text in every version of it", "Summary"]
+    for part in ("article", "div"):
+        pages = [f"<body><nav>Home</nav><{part}>{shared}<div>Version {i}</div></{part}></body>" for i in range(n)]
+        assert article_of(*pages) == [*want, f"Version {n - 1}"]
+
+
+def test_texts_around_unmarked_articles_go():
+    pages = [f"<body><div><h4>Our site</h4><p>{'Many words ' * 9}{i}</p></div></body>" for i in range(3)]
+    assert article_of(*pages) == ["Many words " * 9 + "2"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root, odd, none):
     folder = os.path.join(data_root, "sf0.001")
     for name, stage in corpus_pipeline.STAGES:
