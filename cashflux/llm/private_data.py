@@ -1,7 +1,7 @@
 """Personal data in texts: known formats, and identifiers found through the words around them.
 
 Spans of known formats are the seeds.  The words before a seed form a lexical pattern.
-A pattern is trusted as far as the identifiers that it introduces are known ones of a
+A pattern is trusted as far as the known identifiers that it introduces are of one
 kind, an identifier as far as its patterns are trusted, in a few rounds over the graph of
 both.  Trusted patterns then name identifiers that no format covers.  Everything is
 built from DataFrame operations.
@@ -30,6 +30,8 @@ FORMATS = {
 }
 #: A run that may be an identifier: digits, with signs between them, or a word with @ or digits in it.
 CANDIDATE = r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]"
+#: Dates are not personal: they count against a pattern and are never found.
+ORDINARY = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?:\x20[0-9]{1,2})?$"
 #: Two words before an identifier, with up to three signs after each.
 BEFORE = r"(\p{L}++[^\p{L}\p{N}]{1,3}\p{L}++[^\p{L}\p{N}]{1,3})$"
 CONTEXT_CHARS = 60
@@ -119,8 +121,8 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """``(_key, _found)``: identifiers without a known format that trusted patterns introduce.
 
     ``docs`` carry ``_base``.  A pattern is trusted for a kind if it introduces at least
-    ``least_seeds`` different known identifiers and at least ``least_share`` of all
-    identifiers after it are known ones of that kind.
+    ``least_seeds`` different known identifiers and at least ``least_share`` of those
+    after it whose nature is known are of that kind.  Unknown ones say nothing.
     """
     text = F.coalesce("text", F.lit(""))
     free = F.filter(
@@ -128,7 +130,7 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
         lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
     )
     seeds = F.transform("_base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind")))
-    others = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(None).cast("string").alias("kind")))
+    others = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.when(s["value"].rlike(ORDINARY), "ordinary").alias("kind")))
     named = (
         docs.where(text.rlike("[0-9@]"))
         .select(_key().alias("_key"), text.alias("text"), F.explode(F.concat(seeds, others)).alias("s"))
@@ -140,12 +142,12 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
     known = graph.where("kind is not null").select("value", "kind").distinct()
     patterns = None
     for _ in range(trust.rounds):
-        seen = graph.select("pattern", "value").join(known.withColumnRenamed("kind", "as"), "value", "left")
+        seen = graph.select("pattern", "value").join(known.withColumnRenamed("kind", "as"), "value")
         per_kind = seen.groupBy("pattern", "as").agg(F.count("*").alias("n"))
         total = F.sum("n").over(Window.partitionBy("pattern"))
         patterns = written(
             per_kind.withColumn("share", F.col("n") / total)
-            .where((F.col("n") >= trust.least_seeds) & (F.col("share") >= trust.least_share) & F.col("as").isNotNull())
+            .where((F.col("n") >= trust.least_seeds) & (F.col("share") >= trust.least_share) & (F.col("as") != "ordinary"))
             .select("pattern", F.col("as").alias("kind"), "share"),
             "patterns",
         )

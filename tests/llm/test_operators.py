@@ -118,6 +118,17 @@ def test_private_data_has_known_formats_and_what_patterns_introduce(spark, odd,
     assert private_data.redacted(none).count() == 0
 
 
+def test_unknown_identifiers_do_not_count_against_a_pattern(spark):
+    # Made-up people and numbers.
+    rows = [(i, f"hello, my number is +1 (202) 555-01{i:02d}", "en", "a", 1) for i in range(6)]
+    rows += [(10 + i, f"hello, my number is 202 555-01{i:02d}", "en", "a", 1) for i in range(6)]
+    rows += [(20 + i, f"noted as of +1 (202) 555-02{i:02d}", "en", "a", 1) for i in range(4)]
+    rows += [(30 + i, f"noted as of 2024-05-1{i}", "en", "a", 1) for i in range(4)] + [(40, "noted as of 202 555-0300", "en", "a", 1)]
+    found = {r.doc_id: [s.value for s in r._spans] for r in private_data.private_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[10 + i] for i in range(6)] == [[f"202 555-01{i:02d}"] for i in range(6)]
+    assert found[30] == found[40] == []
+
+
 def test_classifiers_predict_documents_they_never_saw(spark, data_root, odd, none):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
