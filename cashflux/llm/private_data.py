@@ -28,8 +28,20 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A run that may be an identifier: digits, with signs between them, or a word with @ or digits in it.
-CANDIDATE = r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]"
+WORD = r"[\p{L}\p{N}_-]++"
+AT = r"(?i:\s++at\s++|\s*+[(\[{]\s*+at\s*+[)\]}]\s*+)"
+DOT = r"(?i:\s++dot\s++|\s*+[(\[{]\s*+dot\s*+[)\]}]\s*+|\.)"
+#: Runs that may be an identifier.  The look-behinds only save work on long runs.
+CANDIDATES = (
+    # a word with @ in it
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)*+",
+    # an address that is spelled out
+    rf"(?<![\p{{L}}\p{{N}}_-]){WORD}(?:{DOT}{WORD}){{0,3}}+{AT}{WORD}(?:{DOT}{WORD}){{1,4}}+",
+    # a word of letters and digits, after the two words without which it has no pattern
+    rf"(?<![\p{{L}}\p{{N}}_-])(?=[\p{{L}}_-]*+[0-9])(?=[0-9_-]*+\p{{L}})(?<=\p{{L}}[^\p{{L}}\p{{N}}]{{1,3}}\p{{L}}{{1,60}}[^\p{{L}}\p{{N}}]{{1,3}}){WORD}",
+    # digits, with signs between them
+    r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]",
+)
 #: Dates are not personal: they count against a pattern and are never found.
 ORDINARY = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?:\x20[0-9]{1,2})?$"
 #: Two words before an identifier, with up to three signs after each.
@@ -126,14 +138,13 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     free = F.filter(
-        _matches(text, CANDIDATE, lambda value: F.length(_digits(value)) >= 7),
+        _matches(text, "|".join(CANDIDATES), lambda value: value.rlike(r"\p{L}") | (F.length(_digits(value)) >= 7)),
         lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
     )
     seeds = F.transform("_base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind")))
     others = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.when(s["value"].rlike(ORDINARY), "ordinary").alias("kind")))
     named = (
-        docs.where(text.rlike("[0-9@]"))
-        .select(_key().alias("_key"), text.alias("text"), F.explode(F.concat(seeds, others)).alias("s"))
+        docs.select(_key().alias("_key"), text.alias("text"), F.explode(F.concat(seeds, others)).alias("s"))
         .select("_key", "s.*", _introduction(F.col("text"), F.col("s.start")).alias("pattern"))
         .where("pattern != ''")
     )

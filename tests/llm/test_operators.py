@@ -129,6 +129,16 @@ def test_unknown_identifiers_do_not_count_against_a_pattern(spark):
     assert found[30] == found[40] == []
 
 
+def test_email_patterns_find_addresses_without_a_known_format(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"so write me at: ana{i}@example.org now", "en", "a", 1) for i in range(4)]
+    odd_ones = ["ana@localhost", "ana at example dot org", "ana.lee [at] example [dot] co.uk", "ana42", "7xana-1"]
+    rows += [(10 + i, f"so write me at: {x}, thanks", "en", "a", 1) for i, x in enumerate(odd_ones)] + [(20, "we met ana42 at home", "en", "a", 1)]
+    found = {r.doc_id: [(s.kind, s.value) for s in r._spans] for r in private_data.private_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[10 + i] for i in range(5)] == [[("email", x)] for x in odd_ones]
+    assert found[20] == []
+
+
 def test_classifiers_predict_documents_they_never_saw(spark, data_root, odd, none):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
