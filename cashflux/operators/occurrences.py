@@ -2,25 +2,25 @@
 
 ``row_number()`` over a window partitioned by the key sorts each key in one
 task, so a key that carries a third of the rows puts a third of the rows in
-one task.  ``number_occurrences`` gives the same numbers with the work spread:
+one task.  ``number_occurrences`` gives the same numbers with the work spread,
+in the same way for keys of every size:
 
 1. rows are counted per distinct (key, order values); the aggregate combines
    map-side, so a run of repeated rows costs one row before any shuffle;
 2. the distinct values are range-partitioned over the whole sort order (key,
-   then order values), which cuts a large key into slices over many tasks;
+   then order values), which cuts a large key into slices over many tasks, and
+   written to shared storage with the number of their slice.  The borders are
+   fixed from then on: whatever reads the slices again, or runs again after a
+   lost executor, sees the same ones;
 3. each slice is numbered on its own, and a table with one row per slice
-   boundary (at most two per partition, so bounded by the partition count,
-   not the data) gives the slices that continue a key their offset;
+   boundary (at most two per slice, so bounded by the number of slices, not
+   the data) gives the slices that continue a key their offset;
 4. values repeated more than ``chunk`` times are cut into chunks that are
    spread by hash before they are expanded back into rows, so no task
    expands a large group of identical rows alone.
 
 Rows that agree on the key and every order column cannot be told apart, so
 which of them gets which number does not change the result.
-
-Spreading costs extra shuffles, so it is used only when it pays: one light
-aggregate (map-side combined) finds the largest key first, and when that key
-fits comfortably in one task a plain ``row_number`` window numbers the rows.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashflux.session import written
+
 # Occurrences of one distinct value expanded by one task at most.
 OCCURRENCE_CHUNK = 1 << 16
-# Rows of the largest key up to which one task numbers a key with a plain window.
-HOT_KEY_ROWS = 2_000_000
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str):
@@ -44,36 +44,25 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: s
     return cond
 
 
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (0 for no rows); one grouped count, combined map-side."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_top")).first()
-    return int(top["_top"] or 0)
-
-
 def number_occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "occurrence",
-                       chunk: int = OCCURRENCE_CHUNK, partitions: int | None = None,
-                       hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                       chunk: int = OCCURRENCE_CHUNK, partitions: int | None = None) -> DataFrame:
     """Each row of ``df`` with ``out`` = 1, 2, ... within its key, ascending by ``order``, nulls first.
 
-    The result has the key columns, the order columns and ``out`` (int), one
+    The result has the key columns, the order columns and ``out`` (long), one
     row per input row; other columns of ``df`` are not kept, since they would
     make rows that tie on the order distinguishable.  ``partitions`` is the
     number of range slices (the session's shuffle partitions by default).
-    When the largest key has at most ``hot_key_rows`` rows a plain window is
-    used; ``hot_key_rows=None`` always spreads the keys.
     """
     keys, order = list(keys), list(order)
     df = df.select(*keys, *order)
     by_order = [F.col(c).asc_nulls_first() for c in order]
-    if hot_key_rows is not None and largest_key_rows(df, keys) <= hot_key_rows:
-        w = Window.partitionBy(*keys).orderBy(*by_order)
-        return df.withColumn(out, F.row_number().over(w))
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     counted = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("_n"))
-    sliced = (counted.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys], *by_order)
-              .withColumn("_slice", F.spark_partition_id()))
+    by_key = [F.col(k).asc_nulls_first() for k in keys]
+    sliced = written(counted.repartitionByRange(n_parts, *by_key, *by_order).withColumn("_slice", F.spark_partition_id()),
+                     "slices")
     within = Window.partitionBy("_slice", *keys)
     local = sliced.select(
         *keys, *order, "_n", "_slice",
@@ -108,4 +97,4 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     hi = F.least(F.col("_start") + F.col("_n"), lo + chunk - 1)
     large = (pieces.repartition(n_parts, *keys, *order, "_c")
              .select(*keys, *order, F.explode(F.sequence(lo, hi)).alias(out)))
-    return small.unionByName(large).withColumn(out, F.col(out).cast("int"))
+    return small.unionByName(large)

@@ -84,7 +84,7 @@ def _blank_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _numbered(df: DataFrame, keys: Sequence[str], part: Sequence[str]) -> DataFrame:
     """Occurrence numbers within each key, without sorting a large key in one task."""
-    return number_occurrences(df, [*part, *keys], MEASURES, "occurrence")
+    return number_occurrences(df, [*part, *keys], MEASURES).withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
 def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str] = ROW_KEY,

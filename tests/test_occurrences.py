@@ -29,22 +29,25 @@ def _rows():
 def test_numbers_match_row_number(spark, chunk, partitions):
     schema = "k1 string, k2 string, p double, i double"
     df = spark.createDataFrame(_rows(), schema)
-    got = number_occurrences(df, ["k1", "k2"], ["p", "i"], chunk=chunk, partitions=partitions,
-                             hot_key_rows=None)
+    got = number_occurrences(df, ["k1", "k2"], ["p", "i"], chunk=chunk, partitions=partitions)
     w = Window.partitionBy("k1", "k2").orderBy(F.col("p").asc_nulls_first(), F.col("i").asc_nulls_first())
     want = df.withColumn("occurrence", F.row_number().over(w))
     assert got.count() == df.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
-    assert dict(got.dtypes)["occurrence"] == "int"
+    assert dict(got.dtypes)["occurrence"] == "bigint"
 
 
-def test_small_keys_take_the_plain_window(spark):
-    df = spark.createDataFrame(_rows(), "k1 string, k2 string, p double, i double")
-    got = number_occurrences(df, ["k1", "k2"], ["p", "i"])
-    assert "Generate" not in got._jdf.queryExecution().optimizedPlan().toString()
-    spread = number_occurrences(df, ["k1", "k2"], ["p", "i"], hot_key_rows=100)
-    assert spread.exceptAll(got).count() == 0 and got.exceptAll(spread).count() == 0
+def test_a_large_key_is_numbered_once_each_without_exchange_reuse(spark):
+    rows = 3_000_000
+    df = spark.range(rows).select(F.lit("HOT").alias("k"), (F.col("id") * 7 % rows).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_occurrences(df, ["k"], ["v"], partitions=8)
+        seen = got.agg(F.count("*").alias("n"), F.count_if(F.col("occurrence") == F.col("v") + 1).alias("right")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert (seen.n, seen.right) == (rows, rows)
 
 
 def test_pairing_of_a_hot_key(spark):
