@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -25,17 +27,22 @@ PIECES_PER_TASK = 1 << 15
 WORD_END = "</w>"
 #: Signs that form a token run of their own after a word.
 TRAILING = b".,;:!?|#%&$*)"
-#: Distinct words whose ids a Python worker remembers.
+#: Distinct words whose ids a Python worker remembers; beyond that it keeps those of the last texts.
 WORDS_KEPT = 450_000
 
 
+def _is_plain(word: bytes) -> bool:
+    """Whether the tokenizer sees nothing but letters, which it composes and folds first."""
+    return word.isalpha() or unicodedata.normalize("NFC", word.decode()).lower().isalpha()
+
+
 class WordTokenizer:
     """Token ids of whole texts as bytes, each id a little-endian unsigned 32-bit number.
 
     For byte-pair tokenizers that drop white space, fold case and mark the last token
     of each word: a run of other characters gives the same ids in any text, so each is
     tokenised once.  Plain words are tokenised many at a time and told apart by the
-    marks; marks and signs after a word are tokenised on their own.
+    marks; signs after a word are tokenised on their own.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,39 +52,40 @@ class WordTokenizer:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.runs: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
+        self.tails: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn(self, new: set[bytes]) -> set[bytes]:
-        """Fill ``runs`` for all of ``new``; returns the plain words that were new."""
-        parts = {run: (word := run.lower().rstrip(TRAILING), run[len(word) :]) for run in new}
-        plain = [w for w in {word for word, _ in parts.values()}.difference(self.words) if w.decode().lower().isalpha()]
+    def _learn(self, new: list[bytes]) -> None:
+        """Fill ``runs`` for all of ``new``."""
+        stems = [run.rstrip(TRAILING) for run in new]
+        tails = [run[len(stem) :] for run, stem in zip(new, stems, strict=True)]
+        unknown = set(stems).difference(self.words)
+        plain = [w for w in unknown if _is_plain(w)]
         if plain:
             ids = self._ids(b" ".join(plain).decode())
             cuts = (np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
             data = ids.tobytes()
             cuts = [0, *cuts.tolist()]
             self.words.update((w, data[a:b]) for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
-        for run, (word, tail) in parts.items():
-            if word not in self.words:
-                self.runs[run] = self._ids(run.decode()).tobytes()
-            elif tail and tail not in self.runs:
-                self.runs[tail] = self._ids(tail.decode()).tobytes()
-        for run, (word, tail) in parts.items():
-            if word in self.words:
-                self.runs[run] = self.words[word] + (self.runs[tail] if tail else b"")
-        return set(plain)
+        self.tails.update((tail, self._ids(tail.decode()).tobytes()) for tail in set(tails).difference(self.tails))
+        mixed = unknown.difference(plain)
+        parts = map(self.words.get, stems, itertools.repeat(b""))
+        self.runs.update(zip(new, map(bytes.__add__, parts, map(self.tails.get, tails)), strict=True))
+        if mixed:
+            self.runs.update((run, self._ids(run.decode()).tobytes()) for run, stem in zip(new, stems, strict=True) if stem in mixed)
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
-        split = [(text or "").encode().split() for text in texts]
-        new = set().union(*split).difference(self.runs)
-        plain = self._learn(new)
+        split = [(text or "").encode().lower().split() for text in texts]
+        seen = set().union(*split)
+        self._learn(list(seen.difference(self.runs)))
         found = [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
-        for known, latest in ((self.runs, new), (self.words, plain)):
-            if len(known) > WORDS_KEPT:
-                for key in latest:
-                    del known[key]
+        if len(self.runs) > WORDS_KEPT:
+            self.runs = {run: self.runs[run] for run in seen}
+            self.tails = {b"": b""}
+        if len(self.words) > WORDS_KEPT:
+            self.words = {word: self.words[word] for word in {run.rstrip(TRAILING) for run in seen}.intersection(self.words)}
         return found
 
 
