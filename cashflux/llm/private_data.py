@@ -79,6 +79,21 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _fits(kind: Column, value: Column) -> Column:
+    """Whether an identifier without a known format can be of a kind at all.
+
+    A phone number has 7 to 15 digits, a card number 12 to 19 and an address of a host four
+    short numbers.  An e-mail address has its sign, spelled out or not, or is a name of
+    three letters or more with digits in it; "7pm" and "3rd" are none of these.
+    """
+    digits = F.length(_digits(value))
+    address = value.rlike(f"@|{AT}") | (F.length(F.regexp_replace(value, r"\P{L}", "")) >= 3)
+    return (
+        F.when(kind == "phone", digits.between(7, 15)).when(kind == "card", digits.between(12, 19))
+        .when(kind == "ip", value.rlike(r"^[0-9]{1,3}(?:[^0-9][0-9]{1,3}){3}$")).otherwise(address)
+    )
+
+
 def _matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """``array<struct<start, end, value>>`` of the matches whose value ``keep`` accepts, in code points.
 
@@ -173,7 +188,7 @@ def discovered(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
         )
         known = written(known.unionByName(new).groupBy("value").agg(F.min("kind").alias("kind")), "known-identifiers")
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    hits = places.where("kind is null").drop("kind").join(patterns, "pattern")
+    hits = places.where("kind is null").drop("kind").join(patterns, "pattern").where(_fits(F.col("kind"), F.col("value")))
     return hits.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", place.alias("place"), "kind", "end", "value"))).alias("_found"))
 
 
