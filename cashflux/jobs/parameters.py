@@ -57,3 +57,8 @@ def parameter_row_changes(spark: SparkSession, data_dir: str, a=dt.date(2026, 3,
     counts.where("removed + added > 0").write.mode("overwrite").parquet(os.path.join(wh, "parameter_row_changes"))
     sums = [F.sum(c).alias(c) for c in ["rows_a", "rows_b", "removed", "added"]]
     return counts.groupBy("model", "sheet").agg(*sums)
+
+
+def parameter_value_changes(spark: SparkSession, data_dir: str, a=dt.date(2026, 3, 31), b=dt.date(2026, 4, 30)) -> DataFrame:
+    """Edited parameter values between two versions, one per changed cell, whatever the order of rows."""
+    return pa.value_changes(sheet_rows(param_docs(spark, data_dir)), as_date(a), as_date(b))

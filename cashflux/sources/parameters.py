@@ -3,7 +3,7 @@
 A document is ``{"_meta": {...}, "hojas": {sheet: {"columns": [...], "data": [[...]]}}}``.
 Every curve, matrix, scenario list and limit sheet is a view of the cell table, so
 models join parameters instead of looping over spreadsheets.  Bare ``NaN``
-tokens (not valid JSON) are read as null.
+tokens (not valid JSON) are read as null, and the same letters inside text stay.
 """
 
 from __future__ import annotations
@@ -13,8 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A bare NaN token in value position: after '[', ',' or ':' and before ',', ']' or '}'.
-_BARE_NAN = r"([\[,:]\s*)NaN(?=\s*[,\]}])"
+def _parsed(content: str) -> Column:
+    """The document as a variant.  A bare NaN token becomes a number that is none; text stays as given."""
+    return F.from_json(content, "variant", {"allowNonNumericNumbers": "true"})
+
+
+def _kind(cell: Column) -> Column:
+    """``number``, ``null`` (a bare NaN too) or ``text``."""
+    number = F.schema_of_variant(cell).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    nothing = F.is_variant_null(cell) | (number & F.isnan(F.try_variant_get(cell, "$", "double")))
+    return F.when(F.coalesce(nothing, F.lit(True)), "null").when(number, "number").otherwise("text")
 
 
 def parameter_cells(docs: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def parameter_cells(docs: DataFrame) -> DataFrame:
         "model",
         "file_name",
         "version_date",
-        F.parse_json(F.regexp_replace("content", _BARE_NAN, "$1null")).alias("doc"),
+        _parsed("content").alias("doc"),
     )
     sheets = parsed.select(
         "doc_id", "model", "file_name", "version_date",
@@ -49,7 +57,7 @@ def parameter_cells(docs: DataFrame) -> DataFrame:
         "doc_id", "model", "file_name", "version_date", "sheet", "row_no", "columns",
         F.posexplode(F.try_variant_get("row", "$", "array<variant>")).alias("col_no", "cell"),
     )
-    text = F.try_variant_get("cell", "$", "string")
+    text = F.when(_kind(F.col("cell")) != "null", F.try_variant_get("cell", "$", "string"))
     kind = F.schema_of_variant("cell")
     num = F.when(~kind.isin("BOOLEAN", "VOID"), F.try_variant_get("cell", "$", "double"))
     return cells.select(
@@ -109,22 +117,29 @@ def num(c: str) -> Column:
 
 
 def sheet_rows(docs: DataFrame) -> DataFrame:
-    """``(model, version_date, sheet, row)`` per data row, the row as sorted text of its named values.
+    """``(model, version_date, doc_id, sheet, place, row, cells)`` per data row, whose ``place`` counts from 0.
 
-    Equal rows have equal text, whatever the order of columns: numbers are rounded to
-    6 decimals and differ from text.  A sheet without data has one null row.
+    ``row`` is the sorted text of its named values: equal rows have equal text, whatever the
+    order of columns.  Numbers are rounded to 6 decimals there and differ from text.
+    ``cells`` has each value's ``name``, that text as ``same`` (null for null), and the value
+    itself as ``text`` or ``number``.  A sheet without data has one null row.
     """
-    doc = F.parse_json(F.regexp_replace("content", _BARE_NAN, "$1null"))
-    sheets = docs.select("model", "version_date", F.explode(F.try_variant_get(doc, "$.hojas", "map<string, variant>")).alias("sheet", "body"))
+    sheets = docs.select(
+        "model", "version_date", "doc_id", F.explode(F.try_variant_get(_parsed("content"), "$.hojas", "map<string, variant>")).alias("sheet", "body"))
     # the sheet is taken apart first, so that its rows don't each carry the whole of it
+    keys = ["model", "version_date", "doc_id", "sheet"]
     parts = sheets.select(
-        "model", "version_date", "sheet", F.try_variant_get("body", "$.columns", "array<string>").alias("columns"),
+        *keys, F.try_variant_get("body", "$.columns", "array<string>").alias("columns"),
         F.try_variant_get("body", "$.data", "array<array<variant>>").alias("data"))
-    rows = parts.select("model", "version_date", "sheet", "columns", F.explode_outer("data").alias("cells"))
-
-    def value(cell: Column) -> Column:
-        number = F.round(F.try_variant_get(cell, "$", "double"), 6) + F.lit(0.0)
-        return F.when(F.schema_of_variant(cell).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), number.cast("string")).otherwise(F.to_json(cell))
-
-    named = F.zip_with("columns", "cells", lambda name, cell: F.to_json(F.array(name, F.coalesce(value(cell), F.lit("null")))))
-    return rows.select("model", "version_date", "sheet", F.array_join(F.array_sort(named), ",").alias("row"))
+    rows = parts.select(*keys, "columns", F.posexplode_outer("data").alias("place", "values"))
+
+    def cell(name: Column, value: Column) -> Column:
+        kind = _kind(value)
+        number = F.when(kind == "number", F.try_variant_get(value, "$", "double"))
+        text = F.when(kind == "text", F.try_variant_get(value, "$", "string"))
+        same = F.coalesce((F.round(number, 6) + F.lit(0.0)).cast("string"), F.to_json(F.array(text)))
+        return F.struct(name.alias("name"), F.when(kind != "null", same).alias("same"), text.alias("text"), number.alias("number"))
+
+    named = rows.select(*keys, "place", F.zip_with("columns", "values", cell).alias("cells"))
+    texts = F.transform("cells", lambda c: F.to_json(F.array(c["name"], F.coalesce(c["same"], F.lit("null")))))
+    return named.select(*keys, "place", F.array_join(F.array_sort(texts), ",").alias("row"), "cells")
