@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cashflux.jobs import deposits, investments, loans
 from cashflux.jobs.common import PROCESS_DATE, as_date, warehouse_dir
+from cashflux.session import run_dir, written
 from cashflux.sources import history as hist
+from cashflux.sources.tables import read_table
 
 # The models of each batch round, in run order.
 ROUND_1 = ["mora_consumo", "mora_cae", "mora_comercial", "mora_hipotecario", "prepago_consumo",
@@ -56,7 +58,7 @@ def daily_model_run(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, mode
                 MODEL_JOBS[name](spark, data_dir, as_of=t, warehouse=wh)
                 results.append([name, rnd, "OK", round(time.perf_counter() - start, 3), None, None])
             except Exception as exc:
-                results.append([name, rnd, "ERROR", round(time.perf_counter() - start, 3), None, str(exc)[:500]])
+                results.append([name, rnd, "ERROR", round(time.perf_counter() - start, 3), None, str(exc)])
     daily_path = os.path.join(wh, "daily_flows")
     history_path = os.path.join(wh, "flow_history")
     published = os.path.join(wh, "published_flows")
@@ -85,3 +87,47 @@ def _record_run(spark, wh, as_of, results, seconds) -> None:
     schema = ("run_id long, as_of date, ts timestamp, host string, status string, seconds double, ok_count long, "
               "error_count long, alerts array<string>, report string, log string")
     spark.createDataFrame(row, schema).write.mode("append").parquet(os.path.join(wh, "run_reports"))
+
+
+# The extract that each model reads its process dates from; investments are priced by the day and not restated.
+BALANCE_MODELS = ["prepago_tarjetas", "nmd", "lc", "ssv"]
+INSTALLMENT_MODELS = ROUND_1
+
+
+def reprocess_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Restate the flow history: rerun every loan, card, deposit and credit-line model for each extract date.
+
+    All dates of a model share one job.  The slices that get rows replace those in the
+    ``flow_history`` of ``warehouse``, which starts as a copy of the stored table if there is
+    none; old slices are backed up first, and nothing is replaced if that fails.  A slice
+    without new rows stays.  Returns each slice's rows and principal before and after.
+    """
+    wh = warehouse_dir(spark, warehouse, "reprocess")
+    rerun = run_dir(spark, "rerun")
+    history_path = os.path.join(wh, "flow_history")
+    hist.seed_history(spark, read_table(spark, data_dir, "flow_history"), history_path)
+    slices = []
+    for table, models in (("installments", INSTALLMENT_MODELS), ("balances", BALANCE_MODELS)):
+        dates = [r.as_of for r in read_table(spark, data_dir, table).select("as_of").distinct().dropna().orderBy("as_of").collect()]
+        for model in models if dates else []:
+            MODEL_JOBS[model](spark, data_dir, as_of=dates, warehouse=rerun)
+            slices += [(model, d) for d in dates]
+    wanted = spark.createDataFrame(slices, "model string, as_of date")
+    before = written(_slice_sums(hist.read_history(spark, history_path), "old"), "slices-before")
+    if slices:
+        # zero rows that only the daily layout asks for are no part of a model's result
+        new = spark.read.parquet(os.path.join(rerun, "daily_flows")).where(~F.col("subproduct").endswith("_WHOLESALE"))
+        replaced = hist.replace_slices(new, history_path, os.path.join(wh, "flow_history_backup"))
+    else:
+        replaced = wanted
+    after = _slice_sums(spark.read.parquet(history_path), "new")
+    keys = hist.HISTORY_KEYS
+    done = replaced.select(*keys, F.lit(True).alias("written"))
+    joined = wanted.join(done, keys, "left").join(before, keys, "left").join(after, keys, "left")
+    return joined.na.fill(False, ["written"]).na.fill(0, ["old_rows", "old_principal", "new_rows", "new_principal"]).select(
+        *keys, "written", "old_rows", "old_principal", "new_rows", "new_principal")
+
+
+def _slice_sums(history: DataFrame, name: str) -> DataFrame:
+    return history.groupBy(*hist.HISTORY_KEYS).agg(
+        F.count("*").alias(f"{name}_rows"), F.coalesce(F.sum("principal"), F.lit(0.0)).alias(f"{name}_principal"))

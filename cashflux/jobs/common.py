@@ -99,14 +99,17 @@ def model_parameters(spark: SparkSession, data_dir: str, model: str, dates: Data
     return ModelParameters(param_docs(spark, data_dir), model, dates, cells=param_cells(spark, data_dir))
 
 
-def single_date(spark: SparkSession, as_of) -> DataFrame:
-    return spark.range(1).select(F.lit(as_date(as_of)).alias("as_of"))
+def as_dates(as_of) -> list[dt.date]:
+    """The process dates of a run: one date, or several that share one job."""
+    return [as_date(d) for d in as_of] if isinstance(as_of, list | tuple | set) else [as_date(as_of)]
+
+
+def process_dates(spark: SparkSession, as_of) -> DataFrame:
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, as_dates(as_of)))).alias("as_of"))
 
 
 def write_daily_flows(layout: DataFrame, warehouse: str, model: str) -> str:
-    """Replace one model's slice of the daily cash-flow table (partitioned by model)."""
+    """Replace one model's slice of the daily cash-flow table (partitioned by model), also by no rows."""
     path = os.path.join(warehouse, "daily_flows")
-    out = layout.select(*FLOW_COLUMNS, F.lit(model).alias("model"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(path))
+    layout.select(*FLOW_COLUMNS).write.mode("overwrite").parquet(os.path.join(path, f"model={model}"))
     return path

@@ -14,7 +14,7 @@ from cashflux.jobs.common import (
     installments_at,
     model_parameters,
     param_docs,
-    single_date,
+    process_dates,
     warehouse_dir,
 )
 from cashflux.plans import controls as ctl
@@ -90,7 +90,7 @@ def balance_drift(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, previo
 def installment_movements(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
     """Principal that matured, left, came or changed since the previous working day, per system and currency."""
     t = as_date(as_of)
-    previous = ctl.previous_business_days(single_date(spark, t), _holidays(spark, data_dir)).first()["prev_day"]
+    previous = ctl.previous_business_days(process_dates(spark, t), _holidays(spark, data_dir)).first()["prev_day"]
     return ctl.installment_movements(installments_at(spark, data_dir, [previous, t]), previous, t)
 
 
@@ -114,7 +114,7 @@ def model_input_checks(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, s
     now = F.col("as_of") == F.lit(t)
     balances = read_table(spark, data_dir, "balances").where(now)
     sums = dep.product_date_sums(dep.classify_daily(spark, balances)).groupBy("product").agg(F.sum("amount").alias("B"))
-    dates = single_date(spark, t)
+    dates = process_dates(spark, t)
     decay = model_parameters(spark, data_dir, "nmd", dates).sheet("decaimiento", ["PRODUCTO"])
     class_columns = ["CLASE", "CODIGOS_DISP", "CODIGOS_PCTO", "MONEDA", "SUFIJO"]
     classes = model_parameters(spark, data_dir, "inversiones", dates).sheet("clases", class_columns).select(*class_columns)

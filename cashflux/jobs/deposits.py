@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cashflux.jobs.common import (
     PROCESS_DATE,
-    as_date,
+    as_dates,
     materialize,
     model_parameters,
     param_docs,
-    single_date,
+    process_dates,
     warehouse_dir,
     write_daily_flows,
 )
@@ -25,14 +25,13 @@ from cashflux.sources.tables import read_table
 
 
 def _balances(spark, data_dir, as_of):
-    return read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(as_date(as_of)))
+    return read_table(spark, data_dir, "balances").where(F.col("as_of").isin(as_dates(as_of)))
 
 
 def deposits_daily(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
     """Daily non-maturity deposit flows over 1096 days; all liabilities with null interest."""
-    as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "nmd")
-    dates = single_date(spark, as_of)
+    dates = process_dates(spark, as_of)
     params = model_parameters(spark, data_dir, "nmd", dates)
     flows = materialize(dep.deposits_daily(spark, _balances(spark, data_dir, as_of), params, dates),
                         os.path.join(wh, "nmd_flows"))
@@ -48,9 +47,8 @@ def deposits_daily(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, wareh
 
 def credit_lines(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
     """Credit-line run-off over 1096 days split into asset and liability flows, plus drawdowns."""
-    as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "lc")
-    params = model_parameters(spark, data_dir, "lc", single_date(spark, as_of))
+    params = model_parameters(spark, data_dir, "lc", process_dates(spark, as_of))
     flows = materialize(lc.credit_line_flows(_balances(spark, data_dir, as_of), params),
                         os.path.join(wh, "lc_flows"))
     code = F.when(F.col("side") == "ACT", F.lit("ML_C46_Linea_de_Credito_Ingreso_Ajustado")).otherwise(
@@ -64,9 +62,8 @@ def credit_lines(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehou
 
 def deposits_monthly(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
     """Monthly deposit view in management and regulatory terms for four products."""
-    as_of = as_date(as_of)
     wh = warehouse_dir(spark, warehouse, "ssv")
-    dates = single_date(spark, as_of)
+    dates = process_dates(spark, as_of)
     params = model_parameters(spark, data_dir, "ssv", dates)
     flows = materialize(dep.deposits_monthly(spark, _balances(spark, data_dir, as_of), params, dates),
                         os.path.join(wh, "ssv_flows"))

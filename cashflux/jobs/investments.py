@@ -12,7 +12,7 @@ from cashflux.jobs.common import (
     as_date,
     materialize,
     model_parameters,
-    single_date,
+    process_dates,
     warehouse_dir,
     write_daily_flows,
 )
@@ -56,7 +56,7 @@ def _positions(spark, data_dir):
 
 
 def _params(spark, data_dir, as_of):
-    return model_parameters(spark, data_dir, MODEL, single_date(spark, as_of))
+    return model_parameters(spark, data_dir, MODEL, process_dates(spark, as_of))
 
 
 def _books(spark, data_dir, as_of, params=None):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cashflux.jobs.common import (
     PROCESS_DATE,
     as_date,
+    as_dates,
     installments_at,
     materialize,
     model_parameters,
-    single_date,
+    process_dates,
     warehouse_dir,
     write_daily_flows,
 )
@@ -52,9 +53,9 @@ def land_installment_files(spark: SparkSession, folder: str, names: list[str], w
 def _delinquency(spark: SparkSession, data_dir: str, model: str, as_of, dates: DataFrame | None = None,
                  loans: DataFrame | None = None) -> DataFrame:
     if dates is None:
-        dates = single_date(spark, as_of)
+        dates = process_dates(spark, as_of)
     if loans is None:
-        loans = installments_at(spark, data_dir, [as_of])
+        loans = installments_at(spark, data_dir, as_dates(as_of))
     classified = seg.classify_loans(loans, seg.rules(spark, model))
     params = model_parameters(spark, data_dir, model, dates)
     return delinquency_detail(classified, params, dates, seg.segments_of(model))
@@ -85,20 +86,20 @@ def delinquency_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
     """
     code = F.when(F.col("segment") == "RENEGOCIADO", F.lit(DELINQUENCY_PREFIX + "RENEGOCIADO")).otherwise(
         F.lit(DELINQUENCY_PREFIX + "CONSUMO"))
-    return _run_delinquency(spark, data_dir, "mora_consumo", as_date(as_of), warehouse, "CLP", code, code)
+    return _run_delinquency(spark, data_dir, "mora_consumo", as_of, warehouse, "CLP", code, code)
 
 
 def delinquency_cae(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
     """Student-loan book (system CRUGE) delinquency flows in CLF, under the commercial product code."""
     code = F.lit(COMMERCIAL_PRODUCT)
-    return _run_delinquency(spark, data_dir, "mora_cae", as_date(as_of), warehouse, "CLF", code,
+    return _run_delinquency(spark, data_dir, "mora_cae", as_of, warehouse, "CLF", code,
                             F.lit(DELINQUENCY_PREFIX + "CAE"))
 
 
 def delinquency_commercial(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
                            warehouse: str | None = None) -> DataFrame:
     """Commercial sellers book delinquency flows in CLP; subproduct suffix _SELLERS."""
-    return _run_delinquency(spark, data_dir, "mora_comercial", as_date(as_of), warehouse, "CLP",
+    return _run_delinquency(spark, data_dir, "mora_comercial", as_of, warehouse, "CLP",
                             F.lit(COMMERCIAL_PRODUCT), F.lit(COMMERCIAL_PRODUCT + "_SELLERS"))
 
 
@@ -106,7 +107,7 @@ def delinquency_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
                          warehouse: str | None = None) -> DataFrame:
     """Mortgage book delinquency flows as one segment, in CLF."""
     code = F.lit(DELINQUENCY_PREFIX + "HIPOTECARIO")
-    return _run_delinquency(spark, data_dir, "mora_hipotecario", as_date(as_of), warehouse, "CLF", code, code)
+    return _run_delinquency(spark, data_dir, "mora_hipotecario", as_of, warehouse, "CLF", code, code)
 
 
 def _backfill(spark: SparkSession, data_dir: str, model: str, currency: str, product: F.Column,
@@ -114,7 +115,8 @@ def _backfill(spark: SparkSession, data_dir: str, model: str, currency: str, pro
     """One delinquency book for every extract date in one job: ``as_of, segment, day, principal, interest``.
 
     The process date is a column throughout, so all dates share one scan, one
-    aggregate and one matrix join; each date picks its own parameter version.
+    aggregate and one matrix join; each date picks its own parameter version, and
+    dates with the same version share its matrix.
     Each date's slice of the history table is then replaced.
     """
     from cashflux.sources.history import replace_slices
@@ -160,9 +162,8 @@ CARD_CAP = 90
 
 
 def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None):
-    as_of = as_date(as_of)
-    dates = single_date(spark, as_of)
-    loans = seg.classify_loans(installments_at(spark, data_dir, [as_of]), seg.rules(spark, model))
+    dates = process_dates(spark, as_of)
+    loans = seg.classify_loans(installments_at(spark, data_dir, as_dates(as_of)), seg.rules(spark, model))
     params = model_parameters(spark, data_dir, model, dates)
     schedule = pp.contractual_schedule(loans, snap_day, cap)
     rates = pp.smm_curve(params, column_of_segment)
@@ -208,9 +209,8 @@ def prepayment_matrix(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) ->
 
 
 def _card_applied(spark, data_dir, as_of, model="prepago_tarjetas"):
-    as_of = as_date(as_of)
-    dates = single_date(spark, as_of)
-    balances = read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(as_of))
+    dates = process_dates(spark, as_of)
+    balances = read_table(spark, data_dir, "balances").where(F.col("as_of").isin(as_dates(as_of)))
     cards = pp.card_rows(balances)
     schedule = pp.card_schedule(cards)
     params = model_parameters(spark, data_dir, model, dates)
@@ -238,27 +238,27 @@ def prepayment_card(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, ware
         principal=F.col("principal"), interest=F.col("interest"), strategy="CMR_BKG")
     write_daily_flows(to_layout(flows, values), wh, "prepago_tarjetas")
     if check:
-        principal_check(cards, flows, as_date(as_of)).write.mode("overwrite").parquet(
+        principal_check(cards, flows, process_dates(spark, as_of)).write.mode("overwrite").parquet(
             os.path.join(wh, "prepago_tarjetas_check"))
     return flows
 
 
-def principal_check(cards: DataFrame, flows: DataFrame, as_of, scenarios_count: int = 3) -> DataFrame:
-    """Input principal against the scenario-average output principal; passes within 1."""
-    tagged = cards.select(F.coalesce("principal", F.lit(0.0)).alias("inp"), F.lit(None).cast("double").alias("out"))
-    tagged = tagged.unionByName(flows.select(F.lit(None).cast("double").alias("inp"), F.col("principal").alias("out")))
-    both = tagged.agg(F.sum("inp").alias("input_principal"),
-                      (F.coalesce(F.sum("out"), F.lit(0.0)) / scenarios_count).alias("output_principal"))
-    diff = F.col("output_principal") - F.coalesce("input_principal", F.lit(0.0))
-    return both.select(
-        F.lit(as_of).alias("as_of"), F.coalesce("input_principal", F.lit(0.0)).alias("input_principal"),
-        "output_principal", diff.alias("difference"), (F.abs(diff) < 1).alias("passed"))
+def principal_check(cards: DataFrame, flows: DataFrame, dates: DataFrame, scenarios_count: int = 3) -> DataFrame:
+    """Input principal against the scenario-average output principal of each process date; passes within 1."""
+    z = F.lit(0.0)
+    tagged = cards.select("as_of", F.col("principal").alias("inp"), z.alias("out")).unionByName(
+        flows.select("as_of", z.alias("inp"), F.col("principal").alias("out")))
+    sums = tagged.groupBy("as_of").agg(F.sum("inp").alias("inp"), (F.sum("out") / scenarios_count).alias("out"))
+    both = dates.join(sums, "as_of", "left").select(
+        "as_of", F.coalesce("inp", z).alias("input_principal"), F.coalesce("out", z).alias("output_principal"))
+    diff = F.col("output_principal") - F.col("input_principal")
+    return both.select("*", diff.alias("difference"), (F.abs(diff) < 1).alias("passed"))
 
 
 def card_principal_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
     """Control that the card model returns its input principal (average over scenarios)."""
     cards, applied = _card_applied(spark, data_dir, as_of)
-    return principal_check(cards, pp.card_flows(applied), as_date(as_of))
+    return principal_check(cards, pp.card_flows(applied), process_dates(spark, as_of))
 
 
 def prepayment_card_calendar(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, strict: bool = False,
@@ -277,7 +277,7 @@ def prepayment_card_calendar(spark: SparkSession, data_dir: str, as_of=PROCESS_D
     if strict and unmapped.limit(1).count() > 0:
         names = [r["name"] for r in unmapped.limit(20).collect()]
         raise pp.UnmappedCardNames(f"card names outside the map: {names}")
-    params = model_parameters(spark, data_dir, "prepago_tarjetas", single_date(spark, as_of))
+    params = model_parameters(spark, data_dir, "prepago_tarjetas", process_dates(spark, as_of))
     schedule = pp.card_calendar_schedule(rows if strict else pp.with_rule_fallback(rows))
     rates = pp.smm_curve(params)
     applied = pp.apply_prepayment(schedule, rates, pp.scenarios(params),

@@ -42,13 +42,19 @@ class ModelParameters:
 
     def sheet(self, sheet: str, columns: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
         """Rows of a sheet for every process date: ``as_of``, ``row_no`` and the named columns."""
+        return self.sheet_versions(sheet, columns, numeric).join(self.date_docs, "doc_id").drop("doc_id")
+
+    def sheet_versions(self, sheet: str, columns: Sequence[str], numeric: Sequence[str] = ()) -> DataFrame:
+        """Rows of a sheet once per document version, for large sheets: ``doc_id``, ``row_no`` and the columns.
+
+        ``date_docs`` says which version each process date takes.
+        """
         sel = self.cells.where(F.col("sheet") == sheet)
         aggs = []
         for name in columns:
             src = "value_num" if name in numeric else "value_text"
             aggs.append(F.max(F.when(F.col("col_name") == name, F.col(src))).alias(name))
-        rows = sel.groupBy("doc_id", "row_no").agg(*aggs)
-        return rows.join(self.date_docs, "doc_id").drop("doc_id")
+        return sel.groupBy("doc_id", "row_no").agg(*aggs)
 
     def long_sheet(self, sheet: str, key_column: str, value_name: str = "value") -> DataFrame:
         """A wide sheet (a key column, then one column per series) as ``(as_of, key, series, value)``."""

@@ -101,6 +101,16 @@ def history_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("model", "as_of").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def as_stored(rows: DataFrame, history: DataFrame | None) -> DataFrame:
+    """``rows`` with the columns of ``history``: those they lack are null, and the load time is now, to the minute."""
+    if "loaded_at" not in rows.columns:
+        rows = rows.withColumn("loaded_at", F.date_trunc("minute", F.current_timestamp()))
+    if history is None:
+        return rows
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in history.schema])
+
+
 def replace_slices(new_rows: DataFrame, history_path: str, backup_path: str) -> DataFrame:
     """Replace every (model, as_of) slice present in ``new_rows``.
 
@@ -109,11 +119,10 @@ def replace_slices(new_rows: DataFrame, history_path: str, backup_path: str) ->
     and appends the same rows to ``<history>_audit``.
     """
     spark = new_rows.sparkSession
-    staged = _stage(new_rows, os.path.dirname(history_path.rstrip("/")) or ".", "slices")
+    hist = read_history(spark, history_path) if exists(spark, history_path) else None
+    staged = _stage(as_stored(new_rows, hist), os.path.dirname(history_path.rstrip("/")) or ".", "slices")
     keys = staged.select(*HISTORY_KEYS).distinct()
-    if exists(spark, history_path):
-        hist = read_history(spark, history_path)
-        staged = staged.select(*hist.columns)
+    if hist is not None:
         old = hist.join(F.broadcast(keys), HISTORY_KEYS, "left_semi")
     else:
         old = staged.limit(0)
@@ -183,9 +192,6 @@ def add_missing_slices(rows: DataFrame, history_path: str, aside_path: str) -> D
     lacking = rows.where(placed).select(*HISTORY_KEYS).distinct().join(
         history.select(*HISTORY_KEYS).distinct(), HISTORY_KEYS, "left_anti")
     added = written(lacking, "added-slices")
-    full = rows.withColumn("loaded_at", F.date_trunc("minute", F.current_timestamp()))
-    typed = [(F.col(f.name) if f.name in full.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-             for f in history.schema]
-    new = full.where(placed).join(added, HISTORY_KEYS, "left_semi").select(*typed)
+    new = as_stored(rows.where(placed).join(added, HISTORY_KEYS, "left_semi"), history)
     new.write.mode("append").partitionBy(*HISTORY_KEYS).parquet(history_path)
     return added
