@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +88,15 @@ def balance_drift(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, previo
     return graded.select("product", "currency", "metric", "previous", "current", "pct", "level")
 
 
+def last_business_day(spark: SparkSession, data_dir: str, as_of) -> dt.date:
+    """The latest working day before ``as_of``."""
+    return ctl.previous_business_days(process_dates(spark, as_of), _holidays(spark, data_dir)).first()["prev_day"]
+
+
 def installment_movements(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
     """Principal that matured, left, came or changed since the previous working day, per system and currency."""
     t = as_date(as_of)
-    previous = ctl.previous_business_days(process_dates(spark, t), _holidays(spark, data_dir)).first()["prev_day"]
+    previous = last_business_day(spark, data_dir, t)
     return ctl.installment_movements(installments_at(spark, data_dir, [previous, t]), previous, t)
 
 
@@ -108,6 +114,11 @@ def liquidity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctl.liquidity_gap(_history(spark, data_dir))
 
 
+def survival_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored process date, how many days modelled inflows cover the outflows of all currencies."""
+    return ctl.survival_horizon(_history(spark, data_dir), read_table(spark, data_dir, "prices"))
+
+
 def model_input_checks(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, strict: bool = False) -> DataFrame:
     """Gate before the batch: what in the balances, cards, deposit parameters or classes would stop a model."""
     t = as_date(as_of)

@@ -211,16 +211,15 @@ def _investment_flows(spark, data_dir, as_of, include_long_repos=True):
     sched, b = _liquidation(spark, data_dir, as_of)
     funds, htm, rt, rates = _valued_sets(spark, data_dir, as_of)
     pos = _positions(spark, data_dir)
-    cls_ccy = b.where(F.col("kind") == "available").groupBy("as_of", "class").agg(
-        F.min("currency").alias("currency"))
+    shares = inv.currency_shares(b.where(F.col("kind") == "available"))
     suffix = F.create_map(*[x for k, v in inv.CLASS_OUTPUT_SUFFIX.items() for x in (F.lit(k), F.lit(v))])
-    sales = (sched.where((F.col("day") > 0) & (F.col("amount") > 0)).join(cls_ccy, ["as_of", "class"], "left")
+    sales = (sched.where((F.col("day") > 0) & (F.col("amount") > 0)).join(F.broadcast(shares), ["as_of", "class"])
              .select(F.lit("liquidation").alias("flow_set"), F.col("class").alias("label"), F.lit(1).alias("company"),
                      "currency", F.lit("Inversion Financiera").alias("product"),
                      F.concat(F.lit("ML_C46_Inversiones_Financieras_"), suffix[F.col("class")]).alias("subproduct"),
                      F.date_add("as_of", F.col("day")).alias("payment_date"),
                      F.date_add("as_of", F.col("day")).alias("repricing_date"),
-                     F.col("amount").alias("pv_principal"), F.lit(0.0).alias("pv_interest"), "as_of"))
+                     (F.col("amount") * F.col("share")).alias("pv_principal"), F.lit(0.0).alias("pv_interest"), "as_of"))
     coll = inv.collateral_flows(pos, as_of).select(
         F.lit("collateral").alias("flow_set"), F.lit("Gtia").alias("label"), "company", "currency",
         F.lit("Inversion Financiera").alias("product"), F.lit("ML_C46_Inversiones_Financieras_Gtia").alias("subproduct"),
@@ -285,24 +284,22 @@ def investments(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehous
 
 
 # Ledger categories that the investment models cover; the names match whole, since one begins another.
-LEDGER_CATEGORIES = {
-    "private": "Inversion Financiera Privado",
-    "public": "Inversion Financiera Publico",
-    "funds": "INVERSIONES FINANCIERAS FONDOS MUTUOS",
-}
+LEDGER_CATEGORIES = ["Inversion Financiera Privado", "Inversion Financiera Publico", "INVERSIONES FINANCIERAS FONDOS MUTUOS"]
+
+
+def _ledger_balances(spark, data_dir, as_of) -> DataFrame:
+    postings = read_table(spark, data_dir, "ledger").where(F.col("as_of") == F.lit(as_of))
+    return inv.ledger_balances(postings, LEDGER_CATEGORIES)
 
 
 def ledger_check(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:
     """Modelled peso total of investments against the ledger's balance of three categories at T."""
     t = as_date(as_of)
-    postings = read_table(spark, data_dir, "ledger").where(F.col("as_of") == F.lit(t))
-    balances = [F.coalesce(F.sum(F.when(F.col("category") == name, F.col("amount_clp"))), F.lit(0.0)).alias(f"ledger_{key}")
-                for key, name in LEDGER_CATEGORIES.items()]
+    books = _ledger_balances(spark, data_dir, t).agg(F.sum("value_clp").alias("ledger_clp"))
     modelled = _investment_flows(spark, data_dir, t).agg(F.coalesce(F.sum("amount_clp"), F.lit(0.0)).alias("modelled_clp"))
-    total = sum(F.col(f"ledger_{key}") for key in LEDGER_CATEGORIES)
     # both sides are one row
-    return modelled.join(postings.agg(*balances)).select(
-        F.lit(t).alias("as_of"), "*", (F.col("modelled_clp") - total).alias("difference"))
+    return modelled.join(books).select(
+        F.lit(t).alias("as_of"), "modelled_clp", "ledger_clp", (F.col("modelled_clp") - F.col("ledger_clp")).alias("difference"))
 
 
 def additional_portfolio_export(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
@@ -342,3 +339,37 @@ def investment_code_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published investment flows with subproduct variants reset to the generic code; no re-aggregation."""
     hist = read_table(spark, data_dir, "flow_history").where(F.col("model") == MODEL)
     return inv.collapse_subproducts(hist).select("as_of", "model", "product", "subproduct", "due_date", "principal")
+
+
+def _flow_sets(spark, data_dir, as_of) -> DataFrame:
+    """``(position_id, flow_set)``: every set of flows that takes a position at T."""
+    pos = _positions(spark, data_dir)
+    b, _ = _books(spark, data_dir, as_of)
+    sets = {"collateral": inv.collateral_positions(pos, as_of), "funds": inv.fund_flows(pos, as_of), "htm": inv.htm_flows(pos, as_of),
+            "rt": inv.rt_flows(pos, as_of)}
+    taken = b.select("position_id", F.col("kind").alias("flow_set"))
+    for name, rows in sets.items():
+        taken = taken.unionByName(rows.select("position_id", F.lit(name).alias("flow_set")))
+    return taken.distinct()
+
+
+def ledger_difference(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
+    """What each ledger category, flow set and currency contributes to the difference between models and books.
+
+    ``shared_clp`` is what several sets count, and set ``none`` what no model takes.  The table
+    ``ledger_difference_parts`` says what haircuts and sale limits take off the modelled total;
+    its parts add up to the difference of ``ledger_check``.
+    """
+    t = as_date(as_of)
+    wh = warehouse_dir(spark, warehouse, "ledger_difference")
+    rates = _rates(spark, data_dir, t)
+    at_t = inv.value_in_pesos(_positions(spark, data_dir).where(F.col("as_of") == F.lit(t)), rates, keep_unpriced=True)
+    held = materialize(inv.held_by_flow_set(at_t, _flow_sets(spark, data_dir, t), LEDGER_CATEGORIES), os.path.join(wh, "held"))
+    books = _ledger_balances(spark, data_dir, t)
+    sched, b = _liquidation(spark, data_dir, t)
+    shares = inv.currency_shares(b.where(F.col("kind") == "available"))
+    modelled = _investment_flows(spark, data_dir, t).groupBy("flow_set").agg(F.coalesce(F.sum("amount_clp"), F.lit(0.0)).alias("value_clp"))
+    inv.difference_parts(held, modelled, sched, shares, rates, books).write.mode("overwrite").parquet(os.path.join(wh, "ledger_difference_parts"))
+    zero = F.lit(0.0)
+    return held.unionByName(books.select(
+        "category", F.lit("ledger").alias("flow_set"), F.lit("CLP").alias("currency"), F.lit(0).cast("long").alias("positions"), "value_clp", zero.alias("shared_clp")))

@@ -21,6 +21,7 @@ from cashflux.jobs.common import (
 from cashflux.plans import prepayment as pp
 from cashflux.plans import segments as seg
 from cashflux.plans.delinquency import delinquency_detail, delinquency_flows
+from cashflux.plans.params import ModelParameters
 from cashflux.schemas import modelled_flow_values, to_layout
 from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures, read_installment_files
 from cashflux.sources.tables import read_table
@@ -51,13 +52,13 @@ def land_installment_files(spark: SparkSession, folder: str, names: list[str], w
 
 
 def _delinquency(spark: SparkSession, data_dir: str, model: str, as_of, dates: DataFrame | None = None,
-                 loans: DataFrame | None = None) -> DataFrame:
+                 loans: DataFrame | None = None, params: ModelParameters | None = None) -> DataFrame:
     if dates is None:
         dates = process_dates(spark, as_of)
     if loans is None:
         loans = installments_at(spark, data_dir, as_dates(as_of))
     classified = seg.classify_loans(loans, seg.rules(spark, model))
-    params = model_parameters(spark, data_dir, model, dates)
+    params = params or model_parameters(spark, data_dir, model, dates)
     return delinquency_detail(classified, params, dates, seg.segments_of(model))
 
 
@@ -159,12 +160,14 @@ def delinquency_backfill_commercial(spark: SparkSession, data_dir: str, warehous
 CONSUMER_CAP = 90
 MORTGAGE_CAP = 366
 CARD_CAP = 90
+# All mortgage segments read one prepayment curve.
+MORTGAGE_CURVES = {s: "HIPOTECARIO" for s in seg.MORTGAGE_SEGMENTS}
 
 
-def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None):
+def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None, params=None):
     dates = process_dates(spark, as_of)
     loans = seg.classify_loans(installments_at(spark, data_dir, as_dates(as_of)), seg.rules(spark, model))
-    params = model_parameters(spark, data_dir, model, dates)
+    params = params or model_parameters(spark, data_dir, model, dates)
     schedule = pp.contractual_schedule(loans, snap_day, cap)
     rates = pp.smm_curve(params, column_of_segment)
     return pp.apply_prepayment(schedule, rates, pp.scenarios(params))
@@ -197,9 +200,8 @@ def prepayment_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
 def prepayment_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
                         warehouse: str | None = None) -> DataFrame:
     """Mortgage prepayment: five segments on the one HIPOTECARIO curve; 366 periods, day 10, CLF."""
-    shared = {s: "HIPOTECARIO" for s in seg.MORTGAGE_SEGMENTS}
     return _run_prepayment(spark, data_dir, "prepago_hipotecario", as_of, warehouse, 10, MORTGAGE_CAP, "CLF",
-                           "HIPOTECARIO", shared)
+                           "HIPOTECARIO", MORTGAGE_CURVES)
 
 
 def prepayment_matrix(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:

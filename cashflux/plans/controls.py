@@ -255,13 +255,18 @@ def history_completeness(slices: DataFrame, holidays: DataFrame, known: Sequence
 GAP_BANDS = [1, 8, 31, 91, 366]
 
 
+def time_band(paid: str | Column, as_of: str | Column = "as_of") -> Column:
+    """Band 0 for no date or one up to ``as_of``, then 1 to 5 for ever longer terms."""
+    days = F.datediff(paid, as_of)
+    return sum(F.when(days >= first, 1).otherwise(0) for first in GAP_BANDS)
+
+
 def liquidity_gap(history: DataFrame) -> DataFrame:
     """Inflows, outflows, gap and running gap per stored date, currency and time band.
 
     Only the liquidity models' products count; the others serve rate risk.
     """
-    days = F.datediff("payment_date", "as_of")
-    band = sum(F.when(days >= first, 1).otherwise(0) for first in GAP_BANDS)
+    band = time_band("payment_date")
     amount = F.coalesce("principal", F.lit(0.0)) + F.coalesce("interest", F.lit(0.0))
 
     def total(side: str) -> Column:
@@ -280,6 +285,43 @@ def liquidity_gap(history: DataFrame) -> DataFrame:
                         F.round(gap, 2).alias("gap"), F.round(F.sum(gap).over(so_far), 2).alias("running_gap"))
 
 
+def band_sums(flows: DataFrame, as_of) -> DataFrame:
+    """Principal and interest of ``flows(segment, scenario, flow_date)`` per time band after ``as_of``, nulls 0."""
+    amount = F.coalesce("principal", F.lit(0.0)) + F.coalesce("interest", F.lit(0.0))
+    return flows.groupBy("segment", "scenario", time_band("flow_date", F.lit(as_of)).alias("band_no")).agg(F.sum(amount).alias("amount"))
+
+
+def survival_horizon(history: DataFrame, prices: DataFrame) -> DataFrame:
+    """How long the bank can pay from each stored date on: when modelled outflows first exceed the inflows until then.
+
+    Amounts of the liquidity models are in pesos at the latest known rate.  Payments
+    without a date or before the process date count on that date.  Rows without a rate are
+    counted in ``unpriced_rows`` only.  ``lowest`` is the smallest running total.
+    """
+    flows = history.where(F.col("product").startswith("ML_") & F.col("side").isin("ACT", "PAS")).select(
+        "as_of", "currency", "side", "payment_date", "principal", "interest")
+    quotes = (prices.where((F.col("instrument") == "TCRC") & F.col("price_mid").isNotNull() & F.col("price_date").isNotNull())
+              .groupBy(F.col("ticker").alias("currency"), "price_date").agg(F.max_by("price_mid", "file_name").alias("price")))
+    # one row per stored date and currency
+    rates = (flows.select("as_of").distinct().join(quotes, F.col("price_date") <= F.col("as_of"))
+             .groupBy("as_of", "currency").agg(F.max_by("price", "price_date").alias("rate")))
+    priced = flows.join(F.broadcast(rates), ["as_of", "currency"], "left").withColumn(
+        "rate", F.when(F.col("currency") == "CLP", F.lit(1.0)).otherwise(F.col("rate")))
+    amount = F.coalesce("principal", F.lit(0.0)) + F.coalesce("interest", F.lit(0.0))
+    signed = F.when(F.col("side") == "ACT", amount).otherwise(-amount) * F.col("rate")
+    paid = F.greatest("as_of", "payment_date")  # greatest skips nulls
+    per_day = priced.groupBy("as_of", paid.alias("paid")).agg(
+        F.sum(signed).alias("net"), F.count_if(F.col("rate").isNull()).alias("unpriced"))
+    so_far = Window.partitionBy("as_of").orderBy("paid").rowsBetween(Window.unboundedPreceding, 0)
+    # a day on which nothing has a rate is no payment date
+    running = per_day.withColumn("total", F.when(F.col("net").isNotNull(), F.sum("net").over(so_far)))
+    return running.groupBy("as_of").agg(
+        F.datediff(F.min(F.when(F.col("total") < 0, F.col("paid"))), F.col("as_of")).alias("survival_days"),
+        F.min("total").alias("lowest"),
+        F.min(F.when(F.col("total").isNotNull(), F.struct("total", "paid")))["paid"].alias("lowest_date"),
+        F.sum("unpriced").alias("unpriced_rows"))
+
+
 CURRENCY_CODES = {"999": "CLP", "998": "CLF", "13": "USD"}
 
 

@@ -15,7 +15,7 @@ number of positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashflux.functions.dates import iso_weekday
@@ -123,6 +123,13 @@ def position_weights(available: DataFrame, within: tuple[str, ...] = ("product",
         "weight", F.when(F.col("_total") != 0, F.col("value") / F.col("_total"))).drop("_total")
 
 
+def currency_shares(available: DataFrame) -> DataFrame:
+    """``(as_of, class, currency, share)``: what each currency holds of a class, which is sold in that proportion."""
+    per_currency = available.groupBy("as_of", "class", "currency").agg(F.sum(value()).alias("held"))
+    total = F.sum("held").over(Window.partitionBy("as_of", "class"))
+    return per_currency.select("as_of", "class", "currency", F.try_divide("held", total).alias("share"))
+
+
 def haircut_bands(params: ModelParameters) -> DataFrame:
     b = params.sheet("bandas", ["CLASE", "DESDE", "HASTA", "DIA", "FACTOR"], numeric=["DESDE", "HASTA", "DIA", "FACTOR"])
     return b.select("as_of", F.col("CLASE").alias("class"), F.col("DESDE").alias("lo"), F.col("HASTA").alias("hi"),
@@ -179,10 +186,14 @@ def long_repo_flows(repos: DataFrame, days: int = LONG_REPO_DAYS) -> DataFrame:
             .withColumn("flow_date", F.date_add("as_of", F.col("repo_days"))))
 
 
+def collateral_positions(positions: DataFrame, as_of) -> DataFrame:
+    return positions.where((F.col("as_of") == F.lit(as_of)) & F.col("product").startswith(INVESTMENT_PREFIXES[0])
+                           & _ends_with_any(F.col("subproduct"), COLLATERAL_SUFFIXES))
+
+
 def collateral_flows(positions: DataFrame, as_of) -> DataFrame:
     """Pledged collateral summed per (company, currency, settlement_days), paid at ``T + days``."""
-    rows = positions.where((F.col("as_of") == F.lit(as_of)) & F.col("product").startswith(INVESTMENT_PREFIXES[0])
-                           & _ends_with_any(F.col("subproduct"), COLLATERAL_SUFFIXES))
+    rows = collateral_positions(positions, as_of)
     z = F.lit(0.0)
     return (rows.groupBy("as_of", "company", "currency", "settlement_days")
             .agg(*[F.sum(F.coalesce(c, z)).alias(c) for c in ["principal", "interest", "pv_principal", "pv_interest"]])
@@ -378,3 +389,53 @@ def collapse_subproducts(flows: DataFrame, suffixes=COLLAPSED_SUFFIXES) -> DataF
     hit = _ends_with_any(F.col("subproduct"), suffixes)
     return (flows.withColumn("product", F.when(hit, F.lit(GENERIC_INVESTMENT_CODE)).otherwise(F.col("product")))
             .withColumn("subproduct", F.when(hit, F.lit(GENERIC_INVESTMENT_CODE)).otherwise(F.col("subproduct"))))
+
+
+def held_by_flow_set(positions: DataFrame, sets: DataFrame, categories: list[str]) -> DataFrame:
+    """Positions and their peso value per ledger category, flow set and currency.
+
+    ``positions`` carry ``amount_clp``, 0 without a rate.  ``shared_clp`` is the part that
+    another set takes too.  Investments in no set are in set ``none``.
+    """
+    per_position = sets.groupBy("position_id").agg(F.collect_set("flow_set").alias("sets"))
+    is_investment = F.lower("product").startswith("inversion")
+    known = positions.join(per_position, "position_id", "left").where(F.col("sets").isNotNull() | is_investment)
+    names = F.create_map(*[F.lit(x) for name in categories for x in (name.lower(), name)])
+    rows = known.select(
+        F.coalesce(F.try_element_at(names, F.lower("product")), F.lit("other")).alias("category"), "currency",
+        F.coalesce("amount_clp", F.lit(0.0)).alias("amount"), (F.size("sets") > 1).alias("shared"),
+        F.explode(F.coalesce("sets", F.array(F.lit("none")))).alias("flow_set"))
+    return rows.groupBy("category", "flow_set", "currency").agg(
+        F.count("*").alias("positions"), F.sum("amount").alias("value_clp"),
+        F.sum(F.when(F.col("shared"), F.col("amount")).otherwise(0.0)).alias("shared_clp"))
+
+
+def ledger_balances(postings: DataFrame, categories: list[str]) -> DataFrame:
+    """``(category, value_clp)``: the balance of each named category, 0 without postings."""
+    every = F.explode(F.array(*map(F.lit, categories))).alias("category")
+    names = postings.sparkSession.range(1).select(every)
+    sums = postings.groupBy("category").agg(F.sum("amount_clp").alias("value_clp"))
+    return names.join(sums, "category", "left").na.fill(0.0, ["value_clp"])
+
+
+def difference_parts(held: DataFrame, modelled: DataFrame, schedule: DataFrame, shares: DataFrame, rates: DataFrame, books: DataFrame) -> DataFrame:
+    """``(flow_set, part, value_clp)`` that add up to the modelled total less the books.
+
+    Each modelled set starts from what its positions hold.  From sales, haircuts and what the
+    sale limits leave unsold are taken off; ``inflows`` is the rest: repos that come back.
+    For other sets the rest is what they pay beside their positions' value.
+    """
+    rate = F.when(F.col("currency") == "CLP", 1.0).otherwise(F.coalesce("rate", F.lit(0.0)))
+    worth = shares.join(rates, ["as_of", "currency"], "left").groupBy("as_of", "class").agg(F.sum(F.col("share") * rate).alias("rate"))
+    per_class = schedule.groupBy("as_of", "class").agg(F.sum("loss").alias("loss"), F.max_by("balance", "day").alias("left"))
+    taken = per_class.join(worth, ["as_of", "class"]).select(F.explode(F.array(
+        F.struct(F.lit("haircuts").alias("part"), (-F.col("loss") * F.col("rate")).alias("value_clp")),
+        F.struct(F.lit("sale limits").alias("part"), (-F.col("left") * F.col("rate")).alias("value_clp")))).alias("p")).select(
+        F.lit("liquidation").alias("flow_set"), "p.*")
+    start = held.where(~F.col("flow_set").isin("repo", "none")).select(
+        F.when(F.col("flow_set") == "available", "liquidation").otherwise(F.col("flow_set")).alias("flow_set"), F.lit("held").alias("part"), "value_clp")
+    known = start.unionByName(taken).groupBy("flow_set", "part").agg(F.coalesce(F.sum("value_clp"), F.lit(0.0)).alias("value_clp"))
+    rest = known.select("flow_set", (-F.col("value_clp")).alias("value_clp")).unionByName(modelled.select("flow_set", "value_clp")).groupBy("flow_set").agg(
+        F.sum("value_clp").alias("value_clp"))
+    return known.unionByName(rest.select("flow_set", F.lit("inflows").alias("part"), "value_clp")).unionByName(
+        books.select(F.lit("ledger").alias("flow_set"), F.col("category").alias("part"), (-F.col("value_clp")).alias("value_clp")))

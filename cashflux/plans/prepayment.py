@@ -103,6 +103,23 @@ def prepayment_matrix(applied: DataFrame, keys: Sequence[str] = ("as_of", "segme
     )
 
 
+def early_repayment(before: DataFrame, now: DataFrame, as_of, days: int) -> DataFrame:
+    """``(model, segment, open, gone, observed_smm)``: principal due after ``as_of`` that left the extract before its time.
+
+    ``before`` holds classified installments of an extract ``days`` earlier, ``now`` all of
+    ``as_of``.  Installments without a number can't be followed and don't count.  The rate
+    is monthly, and null where what is gone is no share of what was open.
+    """
+    ids = ["operation_id", "installment_no"]
+    principal = F.coalesce("principal", F.lit(0.0))
+    # repeated rows and the segments of an installment are summed first
+    followed = before.where(F.col("installment_no").isNotNull() & (F.col("due_date") > F.lit(as_of))).groupBy("model", "segment", *ids).agg(F.sum(principal).alias("k"))
+    left = followed.join(now.select(*ids).distinct().withColumn("stays", F.lit(True)), ids, "left")
+    sums = left.groupBy("model", "segment").agg(F.sum("k").alias("open"), F.sum(F.when(F.col("stays").isNull(), F.col("k")).otherwise(0.0)).alias("gone"))
+    share = F.try_divide("gone", "open")
+    return sums.withColumn("observed_smm", F.when(share.between(0, 1), 1 - F.pow(1 - share, F.lit(30.0 / days))))
+
+
 # ---- cards ---------------------------------------------------------------
 
 CARD_PRODUCT = "TARJETA DE CREDITO"
