@@ -40,31 +40,34 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
-_LANDED: dict[tuple, str] = {}
+# Per source table and state of its files: the folder of its typed rows, and the dates that are there.
+_LANDED: dict[tuple, tuple[str, set[dt.date]]] = {}
+
+
+def source_files(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file of a table, on any file system; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect()))
 
 
 def installments_at(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     """Typed installments of the given process dates (all dates when None).
 
-    The text extract is parsed once per session and date set and landed as
-    Parquet partitioned by as_of under the checkpoint root; every model then
-    reads typed columns with its filters pushed into the scan, instead of
-    re-parsing text.  The landing is keyed by the source file's size and
-    modification time, so a changed extract is landed again.
+    The text of each date is parsed once per session and landed as Parquet partitioned by
+    as_of under the checkpoint root; every model then reads typed columns with its filters
+    pushed into the scan.  Later calls land only the dates that are missing.  A source whose
+    files changed is landed again.
     """
-    source = table_path(data_dir, "installments")
-    wanted = None if dates is None else tuple(sorted({as_date(d) for d in dates}))
-    stat = os.stat(source) if os.path.exists(source) else None
-    key = (os.path.abspath(source), wanted, stat.st_size if stat else None, stat.st_mtime if stat else None)
-    path = _LANDED.get(key)
-    if path is None:
-        raw = read_table(spark, data_dir, "installments")
-        if wanted is not None:
-            raw = raw.where(F.col("as_of").isin(list(wanted)))
-        path = os.path.join(run_dir(spark, "landed-installments"), "installments")
-        clean_installments(raw).write.mode("overwrite").partitionBy("as_of").parquet(path)
-        _LANDED[key] = path
-    return spark.read.parquet(path).select(*CLEAN_INSTALLMENT_COLUMNS)
+    raw = read_table(spark, data_dir, "installments")
+    key = (spark.sparkContext.applicationId, source_files(spark, table_path(data_dir, "installments")))
+    path, landed = _LANDED.setdefault(key, (os.path.join(run_dir(spark, "landed-installments"), "installments"), set()))
+    wanted = {as_date(d) for d in dates} if dates is not None else {r.as_of for r in raw.select("as_of").distinct().dropna().collect()}
+    typed = clean_installments(raw.where(F.col("as_of").isin(list(wanted - landed))))
+    if not wanted <= landed or not landed:
+        # dynamic overwrite: a date that failed half-way is written anew
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
+        landed |= wanted
+    return spark.read.schema(typed.schema).parquet(path).where(F.col("as_of").isin(list(wanted))).select(*CLEAN_INSTALLMENT_COLUMNS)
 
 
 def param_docs(spark: SparkSession, data_dir: str) -> DataFrame:

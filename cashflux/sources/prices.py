@@ -50,18 +50,29 @@ def date_fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("fingerprint", fingerprint_text())
 
 
-def plan_merge(files: DataFrame, store: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def current_fingerprints(audit: DataFrame) -> DataFrame:
+    """``(price_date, rows, fingerprint)`` of the stored dates, which is what the last change of each one left.
+
+    The audit has a row per change, so a merge learns what it needs without reading the store.
+    """
+    latest = F.max_by(F.struct("new_rows", "new_fingerprint"), F.struct("recorded_at", "file_name"))
+    return audit.groupBy("price_date").agg(latest.alias("l")).select(
+        "price_date", F.col("l.new_rows").alias("rows"), F.col("l.new_fingerprint").alias("fingerprint"))
+
+
+def plan_merge(files: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Which file each date keeps, and the audit of changes.
 
-    ``files`` holds the fingerprint of every date in every batch file to apply.
+    ``files`` holds the fingerprint of every date in every batch file to apply, and
+    ``current`` that of every stored date.
     Returns ``(winners, audit)``: ``winners`` has ``price_date, file_name`` for
     dates whose stored rows change; ``audit`` one row per inserted or replaced
     date and file with old and new count and fingerprint.
     """
     files = files.select("price_date", "file_name", "rows", "fingerprint", F.lit(1).alias("_src"))
     seq = files
-    if store is not None:
-        current = date_fingerprints(store, ["price_date"]).select(
+    if current is not None:
+        current = current.join(files.select("price_date").distinct(), "price_date", "left_semi").select(
             "price_date", F.lit(None).cast("string").alias("file_name"), "rows", "fingerprint", F.lit(0).alias("_src"))
         seq = current.unionByName(files)
     w = Window.partitionBy("price_date").orderBy("_src", "file_name")
@@ -87,6 +98,8 @@ def merge_prices(batch: DataFrame, store_path: str, audit_path: str, rebuild: bo
     ``price_date``); one audit row per inserted or replaced date is appended.
     What was applied is remembered beside the audit, so the same files can come again
     and change nothing, while a file sent again with other prices counts as new.
+    The audit also says what each stored date holds, and is written after the store: a
+    merge that fails in between is planned again in the same way, with all of its audit.
     ``rebuild`` starts from an empty store and replaces the one at ``store_path``.
     Returns the store as it is afterwards.
     """
@@ -97,8 +110,11 @@ def merge_prices(batch: DataFrame, store_path: str, audit_path: str, rebuild: bo
     if not rebuild and exists(spark, applied_path):
         files = files.join(spark.read.parquet(applied_path), ["price_date", "file_name", "fingerprint"], "left_anti")
     files = written(files, "price-fingerprints")
-    store = read_store(spark, store_path) if not rebuild and exists(spark, store_path) else None
-    winners, audit = plan_merge(files, store)
+    current = None
+    if not rebuild and exists(spark, store_path):
+        audited = exists(spark, audit_path)
+        current = current_fingerprints(spark.read.parquet(audit_path)) if audited else date_fingerprints(read_store(spark, store_path), ["price_date"])
+    winners, audit = plan_merge(files, current)
     # both are written before the store that they were computed from changes
     winners, audit = written(winners, "price-winners"), written(audit, "price-audit")
     if rebuild or not winners.isEmpty():
