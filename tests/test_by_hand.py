@@ -78,3 +78,15 @@ def test_price_fingerprints_do_not_depend_on_order(spark):
     prints = [px.date_fingerprints(spark.createDataFrame(r, columns), ["price_date"]).first() for r in (rows, rows[::-1], rows[1:])]
     assert prints[0] == prints[1] and prints[0].rows == 10 and float(prints[0].sum_term_1) == pytest.approx(3.6)
     assert prints[2].fingerprint != prints[0].fingerprint
+
+
+def test_slow_runs_against_earlier_ones_of_their_phase(spark):
+    at = lambda day, hour: dt.datetime(2026, 5, day, hour)
+    rows = [(1, at(1, 8), 10.0, '{"lc": 4, "nmd": 4}', "a"), (2, at(1, 9), 10.0, '{"lc": 4}', "a"), (3, at(3, 8), 16.0, '{"lc": 9, "nmd": 5}', "a"),
+            (4, at(3, 8), 99.0, None, "b"), (5, at(3, 9), 12.0, "{}", None), (6, at(4, 9), 19.0, "{}", None)]
+    frame = spark.createDataFrame([(i, t.date(), t, s, m, p) for i, t, s, m, p in rows],
+                                  "timing_id long, run_date date, inserted timestamp, seconds double, model_seconds string, phase string")
+    got = {r.timing_id: (r.total_alert, r.overhead_alert, r.slow_models, r.slowest_model) for r in tel.duration_regressions(frame).collect()}
+    # run 2: overhead 6 against 2; run 3: 16 against a mean of 10, and lc 9 against a mean of 4; run 6: 19 against 12
+    assert got == {1: (False, False, [], "lc"), 2: (False, True, [], "lc"), 3: (True, False, ["lc"], "lc"), 4: (False, False, [], None), 5: (False, False, [], None),
+                   6: (True, False, [], None)}
