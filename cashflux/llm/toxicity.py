@@ -36,6 +36,8 @@ DECAY = 0.85
 WINDOW = 16
 #: Landmarks that stand for toxic words, and as many at most for clean ones.
 LANDMARKS = 256
+#: Log likelihood ratio, summed over toxic texts, from which a word is no accident.
+LEAST_EVIDENCE = 20
 #: Kinds of characters: 1 to 26 for a to z, two for the ends of a word, the rest for all other
 #: letters; 0 is a character that is no letter, which only widens a gap.
 SIGNS = 64
@@ -272,7 +274,7 @@ def lexicon(texts: DataFrame, count: int = LANDMARKS) -> Lexicon:
     bad, good = texts.select("doc_id", "toxic").distinct().agg(_documents(1), _documents(0)).first()
     counts = written(seen.groupBy("word").agg(_documents(1).alias("bad"), _documents(0).alias("good")), "word-counts")
     ratio = F.log((F.col("bad") + 0.5) / (bad + 1) * (good + 1) / (F.col("good") + 0.5))
-    loud = counts.where("bad > 2").withColumn("weight", F.col("bad") * ratio).where("weight > 2 * bad")
+    loud = counts.where("bad > 2").withColumn("weight", F.col("bad") * ratio).where(f"weight > 2 * bad and weight > {LEAST_EVIDENCE}")
     best = loud.orderBy(F.desc("weight"), "word").limit(count).collect()
     weights = {r.word: r.weight for r in best}
     hits = seen.where("toxic = 1").where(F.col("word").isin(list(weights))).groupBy("doc_id").agg(F.collect_list("word").alias("words"))
