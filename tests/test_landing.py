@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from cashflux.jobs import common
+from cashflux.jobs import common, controls
+from cashflux.operators import parts
 
 A, B = dt.date(2026, 1, 30), dt.date(2026, 1, 31)
 COLUMNS = ("file_name string, as_of date, system string, product string, subproduct string, purpose string, currency_code string, customer_id long, "
@@ -25,3 +26,13 @@ def test_dates_land_once_and_a_changed_source_lands_again(spark, tmp_path, monke
     assert read([dt.date(2020, 1, 1)]) == []
     spark.createDataFrame(rows([(A, "7")]), COLUMNS).write.mode("append").parquet(path)
     assert read([A]) == [(A, 1.5), (A, 7.0)]
+
+
+def test_drift_lands_a_large_date_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "PART_ROWS", 10)
+    amounts = [(A, str(i)) for i in range(100)] + [(B, "1")]
+    spark.createDataFrame(rows(amounts), COLUMNS).coalesce(1).write.parquet(str(tmp_path / "installments.parquet"))
+    landed = common.installments_at(spark, str(tmp_path), [A])
+    assert len(landed.inputFiles()) > 5 and landed.count() == 100
+    drift = {r.metric: (r.previous, r.current) for r in controls.extract_drift(spark, str(tmp_path), B, A).collect()}
+    assert drift == {"principal": (4950.0, 1.0), "interest": (0.0, 0.0), "count": (100.0, 1.0)}
