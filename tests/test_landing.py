@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cashflux.jobs import common, controls
+from cashflux.jobs import common, controls, loans
 from cashflux.operators import parts
 
 A, B = dt.date(2026, 1, 30), dt.date(2026, 1, 31)
@@ -36,3 +36,12 @@ def test_drift_lands_a_large_date_by_several_tasks(spark, tmp_path, monkeypatch)
     assert len(landed.inputFiles()) > 5 and landed.count() == 100
     drift = {r.metric: (r.previous, r.current) for r in controls.extract_drift(spark, str(tmp_path), B, A).collect()}
     assert drift == {"principal": (4950.0, 1.0), "interest": (0.0, 0.0), "count": (100.0, 1.0)}
+
+
+def test_the_whole_extract_lands_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "PART_ROWS", 10)
+    amounts = [(A, str(i)) for i in range(100)] + [(None, "1")]
+    spark.createDataFrame(rows(amounts), COLUMNS).coalesce(1).write.parquet(str(tmp_path / "installments.parquet"))
+    landed = loans.clean_installments_job(spark, str(tmp_path), str(tmp_path / "landed"))
+    assert len(landed.inputFiles()) > 5
+    assert sorted(r.principal for r in landed.where("as_of is not null").collect()) == list(range(100)) and landed.count() == 101
