@@ -9,10 +9,13 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,26 +104,29 @@ def _records(spark: SparkSession, paths: str | list[str], sep: str) -> DataFrame
 
     A file is read in blocks by line.  Whether a block starts inside a quoted value, and
     after how many records, follows from the blocks before it: a first pass finds what each
-    block does to both.  Only records of several lines are then put together by a shuffle.
+    block does to both.  A second pass puts the lines of each record together.  Only where a
+    value goes over the border of a block, a third collects the pieces of those records.
     """
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
         _left_open(F.col("value"), sep).alias("opens"), _left_open(F.concat(F.lit('"'), "value"), sep).alias("stays"),
         (F.col("value") == "").alias("blank"))
     effects = lines.drop("value").mapInArrow(_block_effects, "file string, block long, ends array<boolean>, records array<long>")
-    begun, file, inside, count = {}, None, False, 0
+    begun, cut, file, inside, count = {}, False, None, False, 0
     for block in sorted(effects.collect()):
         if block.file != file:
             file, inside, count = block.file, False, 0
         begun[block.file, block.block] = inside, count
         inside, count = block.ends[inside], count + block.records[inside]
-    numbered = lines.mapInArrow(lambda batches: _number_records(batches, begun),
-                                "file string, block long, line long, record_no long, whole boolean, value string")
-    numbered = numbered.where(F.col("record_no") > 1)
-    long = (numbered.where(~F.col("whole")).groupBy("file", "record_no")
-            .agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
-            .select("file", F.array_join("lines.value", "\n").alias("record")))
-    return numbered.where("whole").select("file", F.col("value").alias("record")).unionByName(long)
+        cut = cut or inside
+    joined = lines.mapInArrow(lambda batches: _join_lines(batches, begun),
+                              "file string, block long, record_no long, whole boolean, record string").where(F.col("record_no") > 1)
+    records = joined.where("whole").select("file", "record")
+    if not cut:
+        return records
+    pieces = (joined.where(~F.col("whole")).groupBy("file", "record_no")
+              .agg(F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces")))
+    return records.unionByName(pieces.select("file", F.array_join("pieces.record", "\n").alias("record")))
 
 
 def _left_open(line: Column, sep: str) -> Column:
@@ -167,17 +173,34 @@ def _block_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         "records": pa.array([r for _, r in found.values()], pa.list_(pa.int64()))})
 
 
-def _number_records(batches: Iterator[pa.RecordBatch], begun: dict[tuple[str, int], tuple[bool, int]]) -> Iterator[pa.RecordBatch]:
-    """Number the lines of each block, and the record of its file that each belongs to; blank lines between records go."""
-    block, line = None, 0
-    for key, rows, (opens, stays, blank) in _blocks(batches):
-        if key != block:
-            block, line, (first, count) = key, 0, begun[key]
-        inside = _inside(opens, stays, first)
-        record = count + np.cumsum(~inside[:-1] & ~blank)
-        numbered = pa.RecordBatch.from_arrays(
-            [rows.column("file"), rows.column("block"), pa.array(line + np.arange(len(record))), pa.array(record),
-             pa.array(~inside[:-1] & ~inside[1:]), rows.column("value")],
-            ["file", "block", "line", "record_no", "whole", "value"])
-        yield numbered.filter(pa.array(inside[:-1] | ~blank))
-        first, count, line = bool(inside[-1]), int(record[-1]), line + len(record)
+def _join_lines(batches: Iterator[pa.RecordBatch], begun: dict[tuple[str, int], tuple[bool, int]]) -> Iterator[pa.RecordBatch]:
+    """The text of each record, numbered within its file; blank lines between records go.
+
+    What a block has of a record that other blocks have a part of is a row that is not ``whole``.
+    """
+    for (file, block), parts in groupby(_blocks(batches), itemgetter(0)):
+        inside, number = begun[file, block]
+        last, whole = [], not inside  # the latest record, which may go on, and whether it began in this block
+        for _, rows, (opens, stays, blank) in parts:
+            states = _inside(opens, stays, inside)
+            inside, kept = bool(states[-1]), states[:-1] | ~blank
+            lines = rows.column("value").filter(pa.array(kept))
+            starts = np.flatnonzero(~states[:-1][kept])
+            bounds = pa.array([0, *starts, len(lines)], pa.int32())
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n")
+            if bounds[1].as_py():
+                last.append(texts[0].as_py())
+            if len(starts):
+                before = ["\n".join(last)] if last else []
+                yield _record_rows(file, block, number + 1 - len(before), [whole] * len(before) + [True] * (len(starts) - 1),
+                                   pa.concat_arrays([pa.array(before, texts.type), texts[1:-1]]))
+                last, whole, number = [texts[-1].as_py()], True, number + len(starts)
+        if last:
+            yield _record_rows(file, block, number, [whole and not inside], pa.array(["\n".join(last)], pa.string()))
+
+
+def _record_rows(file: str, block: int, first_no: int, whole: list[bool], records: pa.Array) -> pa.RecordBatch:
+    n = len(records)
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(file, n), pa.repeat(block, n), pa.array(first_no + np.arange(n)), pa.array(whole, pa.bool_()), records],
+        ["file", "block", "record_no", "whole", "record"])
