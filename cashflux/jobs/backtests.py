parameter_impact: read the installments once for all models and versions

Symptom: Each of the six loan models scanned, classified and summed the installments of the process date again for either parameter version, twelve scans in all.
Evidence: Over 305,044 installments the job had read 1,569,673 rows when it was stopped, before its end, for taking more than 1,500 MB of driver memory.
Fix: The installments are classified for all models in one scan and summed per model, segment and due date. That small table is written once, and every run starts from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 880 s, shuffle 0.76 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2041 -> 1783 s, shuffle 4.56 -> 4.57 GB, spill 4.03 -> 4.03 GB, read 19.30 -> 5.22 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1070 -> 915 s, shuffle 0.79 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -47,13 +47,14 @@ def parameter_impact(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, a=d
     t = as_date(as_of)
     dates = process_dates(spark, t)
     balances = read_table(spark, data_dir, "balances").where(F.col("as_of") == F.lit(t))
+    due = loans.contracts_due(spark, data_dir, t, [*DELINQUENCY_MODELS, *PREPAYMENT_MODELS])
 
     def flows(model: str, params: ModelParameters) -> DataFrame:
         if model in DELINQUENCY_MODELS:
-            return delinquency_flows(loans._delinquency(spark, data_dir, model, t, params=params))
+            return delinquency_flows(loans._delinquency(spark, data_dir, model, t, params=params, due=due))
         if model in PREPAYMENT_MODELS:
             day, cap, columns = PREPAYMENT_MODELS[model]
-            return pp.prepayment_flows(loans._prepayment_applied(spark, data_dir, model, t, day, cap, columns, params))
+            return pp.prepayment_flows(loans._prepayment_applied(spark, data_dir, model, t, day, cap, columns, params, due))
         return dep.deposits_daily(spark, balances, params, dates).withColumnRenamed("product", "segment")
 
     sums = None

@@ -24,6 +24,7 @@ from cashflux.plans import segments as seg
 from cashflux.plans.delinquency import delinquency_detail, delinquency_flows
 from cashflux.plans.params import ModelParameters
 from cashflux.schemas import modelled_flow_values, to_layout
+from cashflux.session import written
 from cashflux.sources.extract import CLEAN_INSTALLMENT_COLUMNS, clean_installments, parse_failures, read_installment_files
 from cashflux.sources.tables import read_table
 
@@ -52,13 +53,30 @@ def land_installment_files(spark: SparkSession, folder: str, names: list[str], w
     return typed.select(*CLEAN_INSTALLMENT_COLUMNS)
 
 
+def contracts_due(spark: SparkSession, data_dir: str, as_of, models: list[str]) -> DataFrame:
+    """What the installments of the process dates hold for ``models``, summed per segment and due date.
+
+    Written once, so that several models or parameter versions share one scan of the extract.
+    """
+    classified = seg.classify_loans(installments_at(spark, data_dir, as_dates(as_of)), seg.rules(spark, *models))
+    return written(seg.sum_by_due_date(classified), "contracts-due")
+
+
+def _classified(spark: SparkSession, data_dir: str, model: str, as_of, due: DataFrame | None) -> DataFrame:
+    """The model's installments with their segment: from ``contracts_due`` if given, else from the extract."""
+    if due is not None:
+        return due.where(F.col("model") == model)
+    return seg.classify_loans(installments_at(spark, data_dir, as_dates(as_of)), seg.rules(spark, model))
+
+
 def _delinquency(spark: SparkSession, data_dir: str, model: str, as_of, dates: DataFrame | None = None,
-                 loans: DataFrame | None = None, params: ModelParameters | None = None) -> DataFrame:
+                 loans: DataFrame | None = None, params: ModelParameters | None = None, due: DataFrame | None = None) -> DataFrame:
     if dates is None:
         dates = process_dates(spark, as_of)
     if loans is None:
-        loans = installments_at(spark, data_dir, as_dates(as_of))
-    classified = seg.classify_loans(loans, seg.rules(spark, model))
+        classified = _classified(spark, data_dir, model, as_of, due)
+    else:
+        classified = seg.classify_loans(loans, seg.rules(spark, model))
     params = params or model_parameters(spark, data_dir, model, dates)
     return delinquency_detail(classified, params, dates, seg.segments_of(model))
 
@@ -165,9 +183,9 @@ CARD_CAP = 90
 MORTGAGE_CURVES = {s: "HIPOTECARIO" for s in seg.MORTGAGE_SEGMENTS}
 
 
-def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None, params=None):
+def _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment=None, params=None, due=None):
     dates = process_dates(spark, as_of)
-    loans = seg.classify_loans(installments_at(spark, data_dir, as_dates(as_of)), seg.rules(spark, model))
+    loans = _classified(spark, data_dir, model, as_of, due)
     params = params or model_parameters(spark, data_dir, model, dates)
     schedule = pp.contractual_schedule(loans, snap_day, cap)
     rates = pp.smm_curve(params, column_of_segment)

@@ -6,10 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cashflux.jobs import investments
+from cashflux.jobs import backtests, common, investments, loans
 from cashflux.plans import controls as ctl
 from cashflux.plans import investments as inv
 from cashflux.plans import prepayment as pp
+from cashflux.plans import segments as seg
+from cashflux.plans.delinquency import due_buckets
 
 T = dt.date(2026, 5, 4)
 day = lambda n: T + dt.timedelta(days=n)
@@ -64,3 +66,24 @@ def test_parts_add_up_to_the_ledger_difference(spark, data_root, tmp_path):
     assert books.count() == 3 and books.agg(F.sum("value_clp")).first()[0] == pytest.approx(check.ledger_clp)
     sizes = {(r.flow_set, r.part): r.value_clp for r in parts.collect()}
     assert sizes["liquidation", "haircuts"] <= 0 and all(abs(sizes[s, "inflows"]) < 1 for s in ("collateral", "funds", "htm", "rt"))
+
+
+def test_contracts_are_read_once_for_all_models_and_versions(spark, small_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(loans, "installments_at", lambda *a: read.append(a) or common.installments_at(*a))
+    impact = backtests.parameter_impact(spark, small_dir, as_of=T)
+    assert len(read) == 1
+    flows = loans.prepayment_mortgage(spark, small_dir, as_of=T)  # this runs on the extract itself, with the version of b
+    total = lambda df, *columns: sum(df.agg(*[F.sum(c) for c in columns]).first())
+    assert total(impact.where("model = 'prepago_hipotecario'"), "amount_b") == pytest.approx(total(flows, "principal", "interest"), abs=1)
+
+
+def test_sums_by_due_date_keep_odd_rows(spark):
+    columns = "model string, segment string, as_of date, due_date date, principal double, interest double"
+    rows = [("m", "s", T, day(1), 1.0, None), ("m", "s", T, day(1), None, None), ("m", "s", T, day(1), 1.0, 2.0), ("m", "s", T, None, 5.0, 5.0), ("n", "s", T, day(1), None, None)]
+    loans_of = spark.createDataFrame(rows, columns)
+    for reduce in (due_buckets, lambda df: pp.contractual_schedule(df, 5, 90)):
+        for model in "mn":
+            own = [df.where(F.col("model") == model) for df in (loans_of, seg.sum_by_due_date(loans_of))]
+            before, after = (reduce(df).collect() for df in own)
+            assert before == after and len(before) == 1
