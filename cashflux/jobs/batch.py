reprocess_history: let the loan models share one scan of the installments

Symptom: Each of the six loan models scanned and classified the whole installment extract again.
Evidence: Event logs of complete local runs, 3,048,625 installments: six scans of all rows took 20 CPU seconds, and the job read 38,458,394 rows.
Fix: The extract is classified for all loan models in one scan and summed per model, segment, process date and due date; every model starts from that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 1272 s, shuffle 1.47 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.41 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3158 -> 3258 s, shuffle 8.77 -> 8.83 GB, spill 8.38 -> 7.74 GB, read 25.18 -> 12.89 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 1242 -> 1309 MB; with hot keys, at 1 GB of input CPU 1155 -> 1320 s, shuffle 1.52 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.51 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -97,10 +97,11 @@ INSTALLMENT_MODELS = ROUND_1
 def reprocess_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restate the flow history: rerun every loan, card, deposit and credit-line model for each extract date.
 
-    All dates of a model share one job.  The slices that get rows replace those in the
-    ``flow_history`` of ``warehouse``, which starts as a copy of the stored table if there is
-    none; old slices are backed up first, and nothing is replaced if that fails.  A slice
-    without new rows stays.  Returns each slice's rows and principal before and after.
+    All dates of a model share one job, and the loan models share one scan of the extract.
+    The slices that get rows replace those in the ``flow_history`` of ``warehouse``, which
+    starts as a copy of the stored table if there is none; old slices are backed up first,
+    and nothing is replaced if that fails.  A slice without new rows stays.  Returns each
+    slice's rows and principal before and after.
     """
     wh = warehouse_dir(spark, warehouse, "reprocess")
     rerun = run_dir(spark, "rerun")
@@ -109,8 +110,9 @@ def reprocess_history(spark: SparkSession, data_dir: str, warehouse: str | None
     slices = []
     for table, models in (("installments", INSTALLMENT_MODELS), ("balances", BALANCE_MODELS)):
         dates = [r.as_of for r in read_table(spark, data_dir, table).select("as_of").distinct().dropna().orderBy("as_of").collect()]
+        shared = {"due": loans.contracts_due(spark, data_dir, dates, models)} if dates and table == "installments" else {}
         for model in models if dates else []:
-            MODEL_JOBS[model](spark, data_dir, as_of=dates, warehouse=rerun)
+            MODEL_JOBS[model](spark, data_dir, as_of=dates, warehouse=rerun, **shared)
             slices += [(model, d) for d in dates]
     wanted = spark.createDataFrame(slices, "model string, as_of date")
     before = written(_slice_sums(hist.read_history(spark, history_path), "old"), "slices-before")

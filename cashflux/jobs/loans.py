@@ -90,15 +90,15 @@ def _delinquency_layout(detail: DataFrame, currency: str, product: F.Column, sub
     return to_layout(flows, values)
 
 
-def _run_delinquency(spark, data_dir, model, as_of, warehouse, currency, product, subproduct):
+def _run_delinquency(spark, data_dir, model, as_of, warehouse, currency, product, subproduct, due):
     wh = warehouse_dir(spark, warehouse, model)
-    detail = materialize(_delinquency(spark, data_dir, model, as_of), os.path.join(wh, f"{model}_detail"))
+    detail = materialize(_delinquency(spark, data_dir, model, as_of, due=due), os.path.join(wh, f"{model}_detail"))
     write_daily_flows(_delinquency_layout(detail, currency, product, subproduct), wh, model)
     return delinquency_flows(detail)
 
 
 def delinquency_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
-                         warehouse: str | None = None) -> DataFrame:
+                         warehouse: str | None = None, due: DataFrame | None = None) -> DataFrame:
     """Consumer delinquency flows per (segment, day) for 367 days after T, in CLP.
 
     Renegotiated loans publish under their own code; the other four segments share
@@ -106,28 +106,29 @@ def delinquency_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
     """
     code = F.when(F.col("segment") == "RENEGOCIADO", F.lit(DELINQUENCY_PREFIX + "RENEGOCIADO")).otherwise(
         F.lit(DELINQUENCY_PREFIX + "CONSUMO"))
-    return _run_delinquency(spark, data_dir, "mora_consumo", as_of, warehouse, "CLP", code, code)
+    return _run_delinquency(spark, data_dir, "mora_consumo", as_of, warehouse, "CLP", code, code, due)
 
 
-def delinquency_cae(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None) -> DataFrame:
+def delinquency_cae(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE, warehouse: str | None = None,
+                    due: DataFrame | None = None) -> DataFrame:
     """Student-loan book (system CRUGE) delinquency flows in CLF, under the commercial product code."""
     code = F.lit(COMMERCIAL_PRODUCT)
     return _run_delinquency(spark, data_dir, "mora_cae", as_of, warehouse, "CLF", code,
-                            F.lit(DELINQUENCY_PREFIX + "CAE"))
+                            F.lit(DELINQUENCY_PREFIX + "CAE"), due)
 
 
 def delinquency_commercial(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
-                           warehouse: str | None = None) -> DataFrame:
+                           warehouse: str | None = None, due: DataFrame | None = None) -> DataFrame:
     """Commercial sellers book delinquency flows in CLP; subproduct suffix _SELLERS."""
     return _run_delinquency(spark, data_dir, "mora_comercial", as_of, warehouse, "CLP",
-                            F.lit(COMMERCIAL_PRODUCT), F.lit(COMMERCIAL_PRODUCT + "_SELLERS"))
+                            F.lit(COMMERCIAL_PRODUCT), F.lit(COMMERCIAL_PRODUCT + "_SELLERS"), due)
 
 
 def delinquency_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
-                         warehouse: str | None = None) -> DataFrame:
+                         warehouse: str | None = None, due: DataFrame | None = None) -> DataFrame:
     """Mortgage book delinquency flows as one segment, in CLF."""
     code = F.lit(DELINQUENCY_PREFIX + "HIPOTECARIO")
-    return _run_delinquency(spark, data_dir, "mora_hipotecario", as_of, warehouse, "CLF", code, code)
+    return _run_delinquency(spark, data_dir, "mora_hipotecario", as_of, warehouse, "CLF", code, code, due)
 
 
 def _backfill(spark: SparkSession, data_dir: str, model: str, currency: str, product: F.Column,
@@ -202,25 +203,25 @@ def _prepayment_layout(flows: DataFrame, currency: str, family: str) -> DataFram
 
 
 def _run_prepayment(spark, data_dir, model, as_of, warehouse, snap_day, cap, currency, family,
-                    column_of_segment=None):
+                    column_of_segment=None, due=None):
     wh = warehouse_dir(spark, warehouse, model)
-    applied = _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment)
+    applied = _prepayment_applied(spark, data_dir, model, as_of, snap_day, cap, column_of_segment, due=due)
     flows = materialize(pp.prepayment_flows(applied), os.path.join(wh, f"{model}_flows"))
     write_daily_flows(_prepayment_layout(flows, currency, family), wh, model)
     return flows
 
 
 def prepayment_consumer(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
-                        warehouse: str | None = None) -> DataFrame:
+                        warehouse: str | None = None, due: DataFrame | None = None) -> DataFrame:
     """Consumer prepayment under the DOWN, BASE and UP scenarios; 90 periods, day 5, CLP."""
-    return _run_prepayment(spark, data_dir, "prepago_consumo", as_of, warehouse, 5, CONSUMER_CAP, "CLP", "CONSUMO")
+    return _run_prepayment(spark, data_dir, "prepago_consumo", as_of, warehouse, 5, CONSUMER_CAP, "CLP", "CONSUMO", due=due)
 
 
 def prepayment_mortgage(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE,
-                        warehouse: str | None = None) -> DataFrame:
+                        warehouse: str | None = None, due: DataFrame | None = None) -> DataFrame:
     """Mortgage prepayment: five segments on the one HIPOTECARIO curve; 366 periods, day 10, CLF."""
     return _run_prepayment(spark, data_dir, "prepago_hipotecario", as_of, warehouse, 10, MORTGAGE_CAP, "CLF",
-                           "HIPOTECARIO", MORTGAGE_CURVES)
+                           "HIPOTECARIO", MORTGAGE_CURVES, due)
 
 
 def prepayment_matrix(spark: SparkSession, data_dir: str, as_of=PROCESS_DATE) -> DataFrame:

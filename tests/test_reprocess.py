@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cashflux.jobs import batch, deposits, loans
+from cashflux.jobs import batch, common, deposits, loans
 from cashflux.sources import history as hist
 
 T, BEFORE = dt.date(2026, 5, 4), dt.date(2026, 4, 30)
@@ -34,9 +34,11 @@ def test_batch_backfills_and_batch_again_in_one_warehouse(spark, small_dir, tmp_
     assert hist.read_history(spark, f"{wh}/flow_history").where("loaded_at is null").isEmpty()
 
 
-def test_reprocessing_replaces_slices_once(spark, small_dir, tmp_path):
-    wh = str(tmp_path)
+def test_reprocessing_replaces_slices_once(spark, small_dir, tmp_path, monkeypatch):
+    wh, read = str(tmp_path), []
+    monkeypatch.setattr(loans, "installments_at", lambda *a: read.append(a) or common.installments_at(*a))
     report = {(r.model, r.as_of): r for r in batch.reprocess_history(spark, small_dir, wh).collect()}
+    assert len(read) == 1  # the loan models share one scan of the extract
     assert {m for m, _ in report} == set(batch.ROUND_1 + batch.ROUND_2) - {"inversiones"}
     stored = spark.read.parquet(f"{small_dir}/flow_history.parquet")
     old = {(r.model, r.as_of): r["count"] for r in stored.groupBy("model", "as_of").count().collect()}
